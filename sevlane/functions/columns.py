@@ -84,6 +84,17 @@ def round_half_up(column: Column, digits: int) -> Column:
     return F.round(column, digits)
 
 
+def percent_half_up(fraction: Column, digits: int = 1) -> Column:
+    """``100 x fraction`` rounded half up, multiplied in decimal arithmetic.
+
+    A double such as 0.5235 times 100 gives 52.349999999999994 in binary
+    floating point; scaling the decimal value instead gives 52.35, which
+    rounds to 52.4 as the stored figure intends.
+    """
+    scaled = fraction.cast("decimal(38,18)") * F.lit(100).cast("decimal(3,0)")
+    return F.round(scaled, digits).cast("double")
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, 0 when the denominator is 0."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevlane import schema as S
-from sevlane.functions.columns import lookup, round_half_up, safe_ratio
+from sevlane.functions.columns import lookup, percent_half_up, round_half_up, safe_ratio
 
 CLASSES = (0, 1, 2)
 
@@ -224,7 +224,7 @@ def compare_models_long(compared: DataFrame) -> DataFrame:
         *[F.struct(F.lit(label).alias("metric"), F.col(c).alias("value")) for label, c in COMPARE_METRICS]
     )
     return compared.select("model", "model_name", F.inline(cells)).select(
-        "model", "model_name", "metric", round_half_up(F.lit(100.0) * F.col("value"), 1).alias("percent")
+        "model", "model_name", "metric", percent_half_up(F.col("value"), 1).alias("percent")
     )
 
 
