@@ -45,7 +45,7 @@ def split_quotas(counts: dict, test_size: float) -> dict:
     if small:
         raise ValueError(f"classes with fewer than two rows cannot be stratified: {sorted(small)}")
     n = sum(counts.values())
-    frac = Fraction(str(test_size))
+    frac = test_size if isinstance(test_size, Fraction) else Fraction(str(test_size))
     n_test = math.ceil(n * frac)
     n_train = n - n_test
     if n_test < 1 or n_train < 1:
