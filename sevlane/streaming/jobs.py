@@ -166,5 +166,5 @@ def upsert_accident_reports(spark: SparkSession, source: str, out: str, trigger:
 
 def read_upserted(spark: SparkSession, out: str) -> DataFrame:
     """The merged table: latest version per accident over all applied batches."""
-    versions = spark.read.schema(S.ACCIDENT_REPORTS_SCHEMA).parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/versions").select(*S.ACCIDENT_REPORTS_SCHEMA.fieldNames())
     return current_versions(versions)
