@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevlane import schema as S
+from sevlane.functions.columns import key_hash
+from sevlane.models.common import default_parallelism
 from sevlane.operators.features import balanced_weights, class_weight_map, with_weights
 
 
@@ -28,13 +30,26 @@ class ForestParams:
     min_instances_per_node: int = 2
     seed: int = 42
     max_bins: int = 32
+    max_memory_mb: int = 1024
 
 
 def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), features: str = "features") -> RandomForestClassificationModel:
     """Fit on (features array, label) rows, weighted by balanced class weights."""
     weights = class_weight_map(balanced_weights(train))
-    data = with_weights(train, weights).select(
-        array_to_vector(F.col(features)).alias("_fv"), F.col("label").cast("double").alias("_label"), "weight"
+    spark = train.sparkSession
+    rows = with_weights(train, weights).select(
+        S.KEY, array_to_vector(F.col(features)).alias("_fv"), F.col("label").cast("double").alias("_label"), "weight"
+    )
+    # Tree growth scans the input once per level; a fixed key-hashed layout
+    # over all cores, cached, makes the passes parallel and the bootstrap
+    # repeatable.
+    parts = max(default_parallelism(spark), 1)
+    data = (
+        rows.withColumn("_h", key_hash(params.seed, "forest", S.KEY))
+        .repartition(parts, "_h")
+        .sortWithinPartitions("_h", S.KEY)
+        .drop("_h", S.KEY)
+        .cache()
     )
     forest = RandomForestClassifier(
         featuresCol="_fv",
@@ -47,8 +62,12 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), features
         impurity="gini",
         maxBins=params.max_bins,
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=True,
     )
-    return forest.fit(data)
+    model = forest.fit(data)
+    data.unpersist()
+    return model
 
 
 def predict_forest(model: RandomForestClassificationModel, df: DataFrame, features: str = "features") -> DataFrame:

@@ -18,14 +18,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one small Parquet row group scans as a single task;
+    CPU-heavy row work (JSON parsing, hashing) then runs on one core. Large
+    inputs already split into many partitions and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_accident_reports(spark: SparkSession, path: str) -> DataFrame:
     """Raw accident report versions, as loaded (copies and revisions included)."""
-    return spark.read.schema(S.ACCIDENT_REPORTS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(S.ACCIDENT_REPORTS_SCHEMA).parquet(path))
 
 
 def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
     """Raw scoring requests, redelivered copies included."""
-    return spark.read.schema(S.SCORE_REQUESTS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(S.SCORE_REQUESTS_SCHEMA).parquet(path))
 
 
 def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
