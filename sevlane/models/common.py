@@ -22,7 +22,27 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/sevlane/stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).cache()
+    staged = spark.read.parquet(path).cache()
+    _STAGED[id(staged)] = path
+    return staged
+
+
+_STAGED: dict = {}
+
+
+def release(df: DataFrame) -> None:
+    """Uncache a table made by ``stage`` and delete the folder it wrote.
+
+    Only folders that ``stage`` created in this process are removed.
+    """
+    df.unpersist()
+    path = _STAGED.pop(id(df), None)
+    if path is None:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def training_layout(df: DataFrame, key: str, rows_per_partition: int, seed: int = 42) -> DataFrame:

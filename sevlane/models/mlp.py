@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sevlane.models.common import stage
+from sevlane.models.common import release, stage
 from sevlane.session import ship_package
 
 
@@ -333,6 +333,6 @@ def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams
         vec = state_vec.copy()
         summed = run_epoch(epoch + 1, vec)
         finish(pending[1], sum(r["val_correct"] for r in summed), sum(r["val_rows"] for r in summed), pending[0], prev_vec)
-    data.unpersist()
+    release(data)
     final = best_params if best_params is not None else state_vec[:size]
     return MLPModel(sizes, unflatten(final, sizes), [tuple(r) for r in curve])

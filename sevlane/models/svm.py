@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sevlane.functions.columns import key_hash
-from sevlane.models.common import stage
+from sevlane.models.common import release, stage
 from sevlane.operators.features import balanced_weights, class_weight_map, with_weights
 from sevlane.operators.sampling import stratified_split
 from sevlane.session import ship_package
@@ -242,6 +242,6 @@ def fit_svm(train: DataFrame, params: SVMParams = SVMParams(), features: str = "
 
     margins = held.select("label", margin(vector_to_array(F.col("_phi"))).alias("_m"))
     platt = _platt(margins, pairs)
-    data.unpersist()
-    calib.unpersist()
+    release(data)
+    release(calib)
     return SVMModel(classes, pairs, float(gamma), landmarks, projection, coef, intercept, platt)

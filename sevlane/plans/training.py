@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sevlane import schema as S
 from sevlane.models.bundle import Bundle, load_bundle, save_bundle
-from sevlane.models.common import stage
+from sevlane.models.common import release, stage
 from sevlane.models.forest import ForestParams, feature_importances, fit_forest, predict_forest
 from sevlane.models.mlp import MLPParams, fit_mlp
 from sevlane.models.svm import SVMParams, fit_svm
@@ -95,7 +95,7 @@ def cross_validate(train: DataFrame, params: TrainParams, models=S.MODEL_KEYS, w
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(run, tasks))
-    folded.unpersist()
+    release(folded)
     df = spark.createDataFrame(rows, "model string, fold int, n bigint, accuracy double")
     means = df.groupBy("model").agg(
         F.lit(None).cast("int").alias("fold"), F.sum("n").alias("n"), F.avg("accuracy").alias("accuracy")
@@ -139,7 +139,7 @@ def train_and_compare(spark: SparkSession, table: DataFrame, out: str, params: T
     compared, reports = evaluate(preds, cv)
     files.write_reports(compared, reports, f"{out}/reports")
     split.select(S.KEY, "label", "split").write.mode("overwrite").parquet(f"{out}/split")
-    split.unpersist()
+    release(split)
     spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{out}/_complete")
     return spark.read.schema(files.METRICS_SCHEMA).json(f"{out}/reports/metrics")
 
