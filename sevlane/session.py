@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -14,24 +14,16 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``sevlane`` importable on the executors' Python workers.
 
-    Arrow UDFs in the models refer to functions of this package. The
-    package is zipped once per session into the shared checkpoint root and
-    added with ``addPyFile``, which is how Spark distributes Python code to
-    a cluster.
+    Arrow UDFs refer to functions of this package. The package is zipped once
+    per session and added with ``addPyFile``, whose file server hands it to
+    every executor, whatever store the cluster keeps its data in.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    from sevlane.sources.tables import checkpoint_root
-
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        raise RuntimeError("shipping code needs a driver-visible checkpoint folder")
     pkg = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(os.path.join(local_root, "sevlane", "code"), exist_ok=True)
-    target = os.path.join(local_root, "sevlane", "code", f"sevlane-{uuid.uuid4().hex[:12]}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="sevlane-code-"), "sevlane-code.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             for name in files:
