@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sevlane.llm.byte_bpe import round_trip
 from sevlane.llm.common import crc_fold, new_folder
+from sevlane.llm.decontamination import contamination
 from sevlane.llm.language import identify_language, language_samples
 from sevlane.llm.token_files import read_token_files, write_token_files
 from sevlane.sources.tables import table_path
@@ -41,3 +42,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level BPE ids, decode them again, and report digests of both."""
     return round_trip(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Report how many words of each document stand in windows of ten words of a benchmark item."""
+    return contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
