@@ -11,7 +11,9 @@ from sevlane.llm.byte_bpe import round_trip
 from sevlane.llm.common import crc_fold, new_folder
 from sevlane.llm.decontamination import contamination
 from sevlane.llm.language import identify_language, language_samples
+from sevlane.llm.secrets import calibrate, find_secrets
 from sevlane.llm.token_files import read_token_files, write_token_files
+from sevlane.llm.toxicity import score_toxicity, train_toxicity
 from sevlane.sources.tables import table_path
 
 FOLDS = 5
@@ -47,3 +49,22 @@ def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many words of each document stand in windows of ten words of a benchmark item."""
     return contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document, by pattern and by randomness."""
+    docs = table(spark, folder, "documents")
+    return find_secrets(docs, calibrate(docs))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document's toxicity; one fold in five is held out of learning."""
+    docs = table(spark, folder, "documents")
+    model = train_toxicity(docs.where(crc_fold("doc_id", FOLDS) != 0), table(spark, folder, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        (crc_fold("doc_id", FOLDS) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("sentences").alias("n_sentences"),
+    )
