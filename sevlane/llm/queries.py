@@ -11,6 +11,8 @@ from sevlane.llm.byte_bpe import round_trip
 from sevlane.llm.common import crc_fold, new_folder
 from sevlane.llm.decontamination import contamination
 from sevlane.llm.language import identify_language, language_samples
+from sevlane.llm.neighbours import nearest_neighbours
+from sevlane.llm.page_text import extract_text
 from sevlane.llm.secrets import calibrate, find_secrets
 from sevlane.llm.token_files import read_token_files, write_token_files
 from sevlane.llm.toxicity import score_toxicity, train_toxicity
@@ -68,3 +70,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("sentences").alias("n_sentences"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article text of every page."""
+    return extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Search the ten nearest vectors of every hundredth one among all vectors."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
