@@ -14,6 +14,7 @@ from sevlane.llm.language import identify_language, language_samples
 from sevlane.llm.neighbours import nearest_neighbours
 from sevlane.llm.page_text import extract_text
 from sevlane.llm.secrets import calibrate, find_secrets
+from sevlane.llm.suffix_tree_lm import score_texts
 from sevlane.llm.token_files import read_token_files, write_token_files
 from sevlane.llm.toxicity import score_toxicity, train_toxicity
 from sevlane.sources.tables import table_path
@@ -81,3 +82,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Search the ten nearest vectors of every hundredth one among all vectors."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score how probable each document's text is; one fold in seven is held out of learning."""
+    held_out = crc_fold("doc_id", 7) == 2
+    scores = score_texts(table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
