@@ -11,6 +11,7 @@ from sevlane.llm.byte_bpe import round_trip
 from sevlane.llm.common import crc_fold, new_folder
 from sevlane.llm.decontamination import contamination
 from sevlane.llm.language import identify_language, language_samples
+from sevlane.llm.near_duplicates import near_duplicates
 from sevlane.llm.neighbours import nearest_neighbours
 from sevlane.llm.page_text import extract_text
 from sevlane.llm.secrets import calibrate, find_secrets
@@ -89,3 +90,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc_fold("doc_id", 7) == 2
     scores = score_texts(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents: five-word shingles, Jaccard similarity of 0.8 or more."""
+    return near_duplicates(table(spark, folder, "documents"))
