@@ -90,13 +90,11 @@ class Codec:
         """Ids (unsigned 32-bit) of each whole text; null counts as empty."""
         for text in texts:
             keys = self._keys(text or "")
-            found = list(map(self.remembered.get, keys))
-            if None in found:
-                if len(self.remembered) > REMEMBERED:
-                    self.remembered.clear()
-                self._learn(set(keys))
-                found = map(self.remembered.__getitem__, keys)
-            yield np.frombuffer(b"".join(found), "<u4")
+            if len(self.remembered) > REMEMBERED:
+                self.remembered.clear()
+            if new := set(keys).difference(self.remembered):
+                self._learn(new)
+            yield np.frombuffer(b"".join(map(self.remembered.__getitem__, keys)), "<u4")
 
     @staticmethod
     def _keys(text: str) -> list[str]:
@@ -113,21 +111,23 @@ class Codec:
     def _learn(self, keys: set[str]) -> None:
         """Remember the ids of ``keys``. Letters and the marks after them never share a token, so both parts are looked up alone."""
         known, parts = self.remembered, {}
-        for key in [x for x in keys if x not in known]:
+        for key in keys:
             word = key.rstrip(MARKS)
             if len(word) < len(key) and word.isalpha():
                 parts[key] = word, "\r" + key[len(word) :]
-        new = {x for x in [*keys.difference(parts), *(x for pair in parts.values() for x in pair)] if x not in known}
-        alone = [x for x in new if x[0] == "\r"]
-        for key, found in zip(alone, self.tokenizer.encode_batch_fast([x[1:] for x in alone], add_special_tokens=False), strict=True):
+        new = keys.difference(parts).union(*parts.values()).difference(known)
+        # A cut without white space before it is written after a line end, which is one token of its own.
+        after_line = {x for x in new if x[0] == "\r" and x[1] not in SPACE}
+        alone = [x for x in new if x[0] == "\r" and x[1] in SPACE]
+        for key, found in zip(alone, self.tokenizer.encode_batch_fast([x[1:] for x in alone], add_special_tokens=False) if alone else (), strict=True):
             known[key] = np.array(found.ids, "<u4").tobytes()
-        if joined := [x for x in new if x[0] != "\r"]:
-            written = [x if x[0] == "\n" else " " + x for x in joined]
+        if joined := list(new.difference(alone)):
+            written = ["\n" + x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in joined]
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(written)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x.encode()) for x in written])) + 1
             data, start = ids.tobytes(), 0
             for key, end in zip(joined, (ends * 4).tolist(), strict=True):
-                known[key] = data[start:end]
+                known[key] = data[start + 4 * (key in after_line) : end]
                 start = end
         for key, (word, marks) in parts.items():
             known[key] = known[word] + known[marks]

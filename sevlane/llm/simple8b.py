@@ -15,53 +15,51 @@ import numpy as np
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 64])
 ESCAPE = 14
+#: The largest value of each width but the last.
+LARGEST = np.array([2 ** int(b) - 1 for b in BITS[:-1]], np.uint64)
 RUN = 256
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of ``values`` and the word offset of each run.
 
-    Every word takes as many of the next values as fit. All runs advance
-    together, one word a step.
+    Every word takes as many of the next values as fit. The words' starts are
+    found for all runs together, one word a step.
     """
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    width = np.ones(n, np.uint8)
-    for bits in BITS[:-1]:
-        width[values >= np.uint64(1) << np.uint64(bits)] = BITS[np.searchsorted(BITS, bits) + 1]
+    width = BITS[np.searchsorted(LARGEST, values)].astype(np.uint8)
     selector, widest = np.full(n, ESCAPE, np.uint8), width.copy()
-    last = n - 1 - np.arange(n, dtype=np.int64)
-    left = np.minimum(last, RUN - 1 - np.arange(n) % RUN) + 1  # values to the end of the run
+    left = np.minimum(n - np.arange(n), RUN - np.arange(n) % RUN)  # values to the end of the run
     done = 1
     for s in range(ESCAPE - 1, -1, -1):
         while done < min(COUNTS[s], n):
             np.maximum(widest[: n - done], width[done:], out=widest[: n - done])
             done += 1
-        selector[(widest <= BITS[s]) & (left >= COUNTS[s])] = s
-    at, of_run, parts = np.arange(0, n, RUN), np.arange(-(-n // RUN)), []
-    step = 0
+        fits = (widest <= BITS[s]) & (left >= COUNTS[s])
+        if not fits.any():  # then no longer word fits either
+            break
+        selector[fits] = s
+    at, run_end, starts = np.arange(0, n, RUN), np.minimum(np.arange(RUN, n + RUN, RUN), n), []
     while len(at):
-        s = selector[at]
-        word = s.astype(np.uint64) << np.uint64(60)
-        for k in np.unique(s):
-            if k != ESCAPE:
-                own = s == k
-                first = at[own]
-                packed = word[own]
-                for i in range(COUNTS[k]):
-                    packed |= values[first + i] << np.uint64(i * BITS[k])
-                word[own] = packed
-        parts.append((of_run, np.full(len(at), 2 * step), word))
-        if (s == ESCAPE).any():
-            parts.append((of_run[s == ESCAPE], np.full((s == ESCAPE).sum(), 2 * step + 1), values[at[s == ESCAPE]]))
-        at = at + COUNTS[s]
-        more = (at < n) & (at // RUN == of_run)
-        at, of_run, step = at[more], of_run[more], step + 1
-    run, order, words = (np.concatenate(x) for x in zip(*parts, strict=True))
-    by_run = np.lexsort((order, run))
-    return words[by_run], np.searchsorted(run[by_run], np.arange(-(-n // RUN)))
+        starts.append(at)
+        at = at + COUNTS[selector[at]]
+        more = at < run_end
+        at, run_end = at[more], run_end[more]
+    first = np.sort(np.concatenate(starts))
+    chosen = selector[first]
+    escaped = chosen == ESCAPE
+    place = np.cumsum(1 + escaped) - 1 - escaped
+    words = np.zeros(len(first) + int(escaped.sum()), np.uint64)
+    words[place] = chosen.astype(np.uint64) << np.uint64(60)
+    words[place[escaped] + 1] = values[first[escaped]]
+    for s in np.unique(chosen[~escaped]).tolist():
+        own = np.flatnonzero(chosen == s)
+        for i in range(COUNTS[s]):
+            words[place[own]] |= values[first[own] + i] << np.uint64(i * BITS[s])
+    return words, place[np.searchsorted(first, np.arange(0, n, RUN))]
 
 
 def decode(words: np.ndarray) -> np.ndarray:
