@@ -84,7 +84,9 @@ def deviation(run: str, frequency: np.ndarray) -> float | None:
     share = share / share.sum()
     s2, s3 = float((share**2).sum()), float((share**3).sum())
     expected = size * (1 - s2) + size * n * s2 - n
-    return (expected - chi) / (size * math.sqrt(4 * n * max(s3 - s2 * s2, 0) + 2 * s2 * s2))
+    # Variance of the number of pairs of equal characters, in ordinary text.
+    pairs = n * (n - 1) / 2 * (s2 - s2 * s2) + n * (n - 1) * (n - 2) * (s3 - s2 * s2)
+    return (expected - chi) / (2 * size / n * math.sqrt(max(pairs, 1e-9)))
 
 
 @dataclass(frozen=True)
