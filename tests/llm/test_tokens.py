@@ -40,7 +40,8 @@ def test_simple8b_round_trip_whole_and_by_run(values):
     values = np.array(values, np.uint64)
     encoded, offsets = simple8b.encode(values)
     assert (simple8b.decode(encoded) == values).all()
-    for i, (a, b) in enumerate(zip(offsets, [*offsets[1:], len(encoded)], strict=True)):
+    bounds = [*offsets, len(encoded)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
         assert (simple8b.decode(encoded[a:b]) == values[i * simple8b.RUN : (i + 1) * simple8b.RUN]).all()
 
 
