@@ -1,14 +1,11 @@
-"""Helpers shared by the estimators: staging tables and training layout."""
+"""Helpers shared by the estimators: staging tables."""
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sevlane.functions.columns import key_hash
 from sevlane.sources.tables import checkpoint_root
 
 
@@ -23,20 +20,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/sevlane/stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path).cache()
-    _STAGED[id(staged)] = path
+    staged.staged_path = path
     return staged
 
 
-_STAGED: dict = {}
-
-
 def release(df: DataFrame) -> None:
     """Uncache a table made by ``stage`` and delete the folder it wrote.
 
     Only folders that ``stage`` created in this process are removed.
     """
     df.unpersist()
-    path = _STAGED.pop(id(df), None)
+    path = df.__dict__.pop("staged_path", None)
     if path is None:
         return
     spark = df.sparkSession
@@ -45,21 +39,5 @@ def release(df: DataFrame) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def training_layout(df: DataFrame, key: str, rows_per_partition: int, seed: int = 42) -> DataFrame:
-    """Spread rows over ``ceil(n / rows_per_partition)`` partitions by key hash.
-
-    Partition contents and order depend only on the keys, so seeded fits
-    repeat exactly on any cluster.
-    """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    h = key_hash(seed, "layout", key)
-    return df.withColumn("_h", h).repartition(parts, "_h").sortWithinPartitions("_h").drop("_h")
-
-
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
-
-
-def array_col(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, F.col(col).cast("array<double>"))

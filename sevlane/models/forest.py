@@ -5,7 +5,7 @@ level, so the training table is never collected. Differences from a
 single-machine forest: MLlib's ``minInstancesPerNode`` limits each child
 rather than the parent (``min_samples_split=5`` becomes 2 rows per child),
 and its bootstrap depends on the partition layout, which
-``training_layout`` fixes by key hash.
+a hash of the key fixes.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), features
     rows = with_weights(train, weights).select(
         S.KEY, array_to_vector(F.col(features)).alias("_fv"), F.col("label").cast("double").alias("_label"), "weight"
     )
-    # Tree growth scans the input once per level; a fixed key-hashed layout
-    # over all cores, cached, makes the passes parallel and the bootstrap
-    # repeatable.
-    parts = max(default_parallelism(spark), 1)
+    # Tree growth scans the input once per level; a key-hashed layout over
+    # the session's shuffle partitions, cached, makes the passes parallel and
+    # the bootstrap repeatable.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = (
         rows.withColumn("_h", key_hash(params.seed, "forest", S.KEY))
         .repartition(parts, "_h")

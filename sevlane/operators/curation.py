@@ -22,13 +22,8 @@ _DAY_MICROS = 86_400 * 1_000_000
 
 
 def _latest(df: DataFrame, order: str, pick) -> DataFrame:
-    cols = [c for c in df.columns if c != S.KEY]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(S.KEY)
-        .agg(pick(packed, F.col(order)).alias("_v"))
-        .select(S.KEY, *[F.col(f"_v.{c}").alias(c) for c in cols])
-    )
+    """Each column is picked on its own, so that columns nobody uses are never read."""
+    return df.groupBy(S.KEY).agg(*[pick(c, order).alias(c) for c in df.columns if c != S.KEY])
 
 
 def current_versions(reports: DataFrame) -> DataFrame:

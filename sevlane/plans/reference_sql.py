@@ -231,10 +231,9 @@ SELECT accident_id, Accident_Severity AS label,
   CASE Accident_Severity WHEN 0 THEN 'Slight' WHEN 1 THEN 'Serious' WHEN 2 THEN 'Fatal' END AS severity_name,
   CASE Accident_Severity WHEN 0 THEN '#16a34a' WHEN 1 THEN '#d97706' WHEN 2 THEN '#dc2626' END AS color,
   CASE WHEN Accident_Severity IN (0, 1, 2) THEN 3 - Accident_Severity END::INT AS stats19_code,
-  CASE Accident_Severity WHEN 0 THEN '✅ Low-risk scenario. Standard road safety precautions apply.'
-    WHEN 1 THEN '⚠️ Moderate-high risk. Reduce speed, increase following distance, and stay alert.'
-    WHEN 2 THEN '🚨 Extremely dangerous conditions. Avoid travel if possible. If unavoidable, drive very slowly and alert emergency services if needed.'
-  END AS advice
+  CASE Accident_Severity WHEN 0 THEN 'Injuries would probably be light. Drive as the road and traffic require.'
+    WHEN 1 THEN 'Serious injuries are likely in a crash. Slow down and leave more room ahead.'
+    WHEN 2 THEN 'A crash here could kill. Put the journey off, or go by another road at low speed.' END AS advice
 FROM cur"""
 
 
@@ -433,12 +432,15 @@ SELECT log_id,
   ['Slight', 'Serious', 'Fatal'][predicted + 1] AS severity, predicted AS severity_index,
   ['#16a34a', '#d97706', '#dc2626'][predicted + 1] AS color,
   CASE model
-    WHEN 'rf' THEN {'name': 'Random Forest', 'type': 'Ensemble Bagging (200 CART trees)',
-      'key': 'Gini impurity split | max_depth=12 | class_weight=balanced', 'note': 'Does NOT require feature scaling'}
-    WHEN 'svm' THEN {'name': 'SVM (RBF Kernel)', 'type': 'Kernel-based SVM | One-vs-One multi-class',
-      'key': 'C=10 | gamma=scale (auto) | Platt scaling for probabilities', 'note': 'Requires StandardScaler (applied internally)'}
-    ELSE {'name': 'Neural Network (MLP)', 'type': 'Feedforward MLP: Input→128→64→32→Output',
-      'key': 'ReLU activations | Adam optimiser | L2 α=0.001 | Early stopping', 'note': 'Requires StandardScaler (applied internally)'}
+    WHEN 'rf' THEN {'name': 'Random Forest', 'type': 'Random forest of 200 trees (Spark ML)',
+      'key': 'Depth up to 12, classes weighted to equal size',
+      'note': 'Reads the feature codes as they are'}
+    WHEN 'svm' THEN {'name': 'SVM (RBF Kernel)', 'type': 'Support vector machine on a sampled RBF kernel map',
+      'key': 'One linear machine per pair of classes, C = 10, probabilities by fitted sigmoids',
+      'note': 'Features are scaled with the training mean and deviation first'}
+    ELSE {'name': 'Neural Network (MLP)', 'type': 'Network with hidden layers of 128, 64 and 32 units',
+      'key': 'Adam on every partition, states averaged after each epoch, stops early',
+      'note': 'Features are scaled with the training mean and deviation first'}
   END AS algo,
   {'Slight': round(probabilities[1]::DECIMAL(30, 12) * 100, 1)::DOUBLE,
    'Serious': round(probabilities[2]::DECIMAL(30, 12) * 100, 1)::DOUBLE,

@@ -91,7 +91,7 @@ def cross_validate(train: DataFrame, params: TrainParams, models=S.MODEL_KEYS, w
         model, scaler = fit_model(m, fit_rows, params)
         pred = predict_model(m, model, scaler, held)
         row = pred.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-        return (m, f + 1, int(row["n"]), float(row["acc"]))
+        return (m, f, int(row["n"]), float(row["acc"]))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(run, tasks))
@@ -260,12 +260,12 @@ def train_on_synthetic(spark: SparkSession, folder: str, params: TrainParams = T
     if exists(spark, f"{out}/_complete"):
         return spark.read.schema(files.METRICS_SCHEMA).json(f"{out}/reports/metrics")
     keys = read_accident_reports(spark, src).select(S.KEY).distinct()
+    n = keys.count()
+    if n < train_rows + 20_000:
+        raise ValueError(f"need at least {train_rows + 20_000} keys, got {n}")
     rows = synthesize(keys, S.KEY, params.seed)
     files.write_csv(rows, f"{out}/dataset")
     table = assemble_features(rows)
-    n = table.count()
-    if n < train_rows + 20_000:
-        raise ValueError(f"need at least {train_rows + 20_000} keys, got {n}")
     local = TrainParams(params.forest, params.svm, params.mlp, test_size=Fraction(n - train_rows, n), folds=params.folds,
                         seed=params.seed, validation_fraction=params.validation_fraction)
     return train_and_compare(spark, table, out, local)

@@ -28,6 +28,20 @@ def _status(spark: SparkSession, path: str) -> str:
     return f"{path}:{st.getLen()}:{st.getModificationTime()}"
 
 
+def stream_dir(spark: SparkSession, job: str, source: str, *others: str) -> str:
+    """Folder of a stream's output and progress.
+
+    A source folder counts by its path, so that the stream goes on where it
+    stopped when new files have arrived in it. A single file counts by its
+    content, as in ``job_dir``.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    folder = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+    params = "|".join([source, *others])
+    return job_dir(spark, job, *([] if folder else [source]), params=params)
+
+
 def input_digest(spark: SparkSession, *paths: str, params: str = "") -> str:
     """Short digest of the inputs' identity and of the job parameters."""
     text = "|".join(_status(spark, p) for p in paths) + "|" + params

@@ -108,12 +108,18 @@ def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.col("batch") == top).drop("batch")
 
 
+def _hour(column: str):
+    """Start of the hour, as local time without a zone (``date_trunc`` would go through the session's)."""
+    parts = [F.year(column), F.month(column), F.dayofmonth(column), F.hour(column)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def request_counts_stream(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
                           max_files: int | None = None, hot_client: str = "ops-console-01") -> DataFrame:
     """Hourly requests, accepted, rejected and hot-client counts, kept current."""
     stream = _read_stream(spark, source, S.SCORE_REQUESTS_SCHEMA, max_files)
     parsed = R.dedupe_requests(R.parse_requests(stream))
-    counts = parsed.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour_start")).agg(
+    counts = parsed.groupBy(_hour("received_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("error").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("error").isNotNull(), 1)).alias("rejected"),

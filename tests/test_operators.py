@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sevlane import schema as S
 from sevlane.operators import evaluation as E
 from sevlane.operators import features as FT
 from sevlane.operators import sampling as SM
 from sevlane.operators import scorecard as SC
+from sevlane.plans import tables
 
 
 def _rows_with_classes(spark, sizes, start=0):
@@ -148,3 +150,16 @@ def test_golden_metrics(spark):
     rf = {r["row_name"]: r for r in report.filter("model = 'rf'").collect()}
     assert (rf["Slight"]["precision"], rf["Slight"]["recall"], rf["Slight"]["f1"]) == (0.89, 0.84, 0.86)
     assert rf["Fatal"]["f1"] == 0.79 and rf["macro avg"]["f1"] == 0.83 and rf["accuracy"]["support"] == 600
+
+
+def test_extreme_codes_are_scored_as_given(spark):
+    row = {f: 0 for f in S.FEATURES} | {"Speed_Limit_kmh": -2147483648, "Seatbelt_Worn": 1, "Number_of_Vehicles": 1, "Hour_of_Day": 12}
+    df = spark.createDataFrame([(1, *[row[f] for f in S.FEATURES])], "accident_id long, " + ", ".join(f"{f} int" for f in S.FEATURES))
+    assert df.select(SC.risk_score_column().alias("s")).first().s == (-2147483648.0 - 30) / 90 * 3.5
+
+
+@pytest.mark.parametrize("job", ["accident_feature_table", "check_domains", "risk_score", "class_distribution"])
+def test_free_text_is_not_read(spark, data_dir, job):
+    plan = getattr(tables, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Accident_Severity" in plan or "Hour_of_Day" in plan
+    assert "narrative" not in plan
