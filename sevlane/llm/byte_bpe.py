@@ -32,7 +32,7 @@ CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Texts without any of these have single spaces and line ends between words.
 UNEVEN = ("  ", " \n", "\n ", "\n\n", *SPACE.replace(" ", "").replace("\n", ""))
 MARKS = "!\"#$%&'()*,-./:;?@[]_{|}"
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 
 def byte_alphabet() -> dict[int, str]:

@@ -21,7 +21,7 @@ from sevlane.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class SuffixAutomaton:
