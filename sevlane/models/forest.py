@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sevlane import schema as S
 from sevlane.functions.columns import key_hash
-from sevlane.models.common import default_parallelism
+
 from sevlane.operators.features import balanced_weights, class_weight_map, with_weights
 
 
