@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sevlane.sources.tables import checkpoint_root
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the checkpoint root and read it back, cached.
+def stage(df: DataFrame, name: str, cache: bool = True) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back, cached unless told otherwise.
 
     Iterative fits scan their input many times; the written table cuts the
     lineage (a lost executor re-reads files instead of recomputing splits)
@@ -19,7 +19,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/sevlane/stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    staged = spark.read.parquet(path).cache()
+    staged = spark.read.parquet(path)
+    if cache:
+        staged = staged.cache()
     staged.staged_path = path
     return staged
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from sevlane import schema as S
 from sevlane.functions.columns import key_hash
-
 from sevlane.operators.features import balanced_weights, class_weight_map, with_weights
 
 
@@ -33,22 +32,23 @@ class ForestParams:
     max_memory_mb: int = 1024
 
 
-def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), features: str = "features") -> RandomForestClassificationModel:
+def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), features: str = "features",
+               key: str = S.KEY) -> RandomForestClassificationModel:
     """Fit on (features array, label) rows, weighted by balanced class weights."""
     weights = class_weight_map(balanced_weights(train))
     spark = train.sparkSession
     rows = with_weights(train, weights).select(
-        S.KEY, array_to_vector(F.col(features)).alias("_fv"), F.col("label").cast("double").alias("_label"), "weight"
+        F.col(key).alias("_key"), array_to_vector(F.col(features)).alias("_fv"), F.col("label").cast("double").alias("_label"), "weight"
     )
     # Tree growth scans the input once per level; a key-hashed layout over
     # the session's shuffle partitions, cached, makes the passes parallel and
     # the bootstrap repeatable.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = (
-        rows.withColumn("_h", key_hash(params.seed, "forest", S.KEY))
+        rows.withColumn("_h", key_hash(params.seed, "forest", "_key"))
         .repartition(parts, "_h")
-        .sortWithinPartitions("_h", S.KEY)
-        .drop("_h", S.KEY)
+        .sortWithinPartitions("_h", "_key")
+        .drop("_h", "_key")
         .cache()
     )
     forest = RandomForestClassifier(

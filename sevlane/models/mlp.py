@@ -5,8 +5,12 @@ broadcast state (weights and Adam moments), runs mini-batch Adam over its
 own rows, and returns its new state with its row count. States are summed in
 two levels (partitions -> groups -> driver), so the driver receives a few
 group sums rather than one state per partition, and the averaged state
-(weighted by rows, as in federated averaging) starts the next epoch. With a
-single partition this is plain serial Adam.
+(weighted by rows, as in federated averaging) starts the next epoch.
+
+The rows always lie in ``trainers`` partitions, whatever their number, and
+each trainer takes its share of a batch, so the training rule is the same at
+every input size. ``max_fit_rows`` bounds what the trainers hold in memory:
+beyond it, the rows with the smallest key hashes are fitted.
 
 The same job also scores the validation rows with the *incoming* state, so
 epoch e's job reports the validation accuracy of epoch e-1's weights and the
@@ -20,7 +24,7 @@ and keep the best weights.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sevlane.functions.columns import key_hash
 from sevlane.models.common import release, stage
 from sevlane.session import ship_package
 
@@ -42,7 +47,8 @@ class MLPParams:
     tol: float = 1e-4
     patience: int = 10
     seed: int = 42
-    rows_per_partition: int = 20_000
+    trainers: int = 4
+    max_fit_rows: int = 4_000_000
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
@@ -253,6 +259,13 @@ def _sum_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def trainer_layout(rows: DataFrame, params: MLPParams) -> DataFrame:
+    """Deal rows with a key hash ``_h`` and ``_key`` to ``params.trainers`` partitions in a fixed order."""
+    share = min(1.0, params.max_fit_rows / max(rows.count(), 1))
+    fitted = rows.where(F.col("_h") < int(2**52 * share))
+    return fitted.repartition(params.trainers, "_h").sortWithinPartitions("_h", "_key").drop("_h", "_key")
+
+
 def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams(), features: str = "scaled",
             n_classes: int = 3, key: str = "accident_id") -> MLPModel:
     """Train on ``fit`` rows, early-stop on ``validation`` rows.
@@ -268,15 +281,10 @@ def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams
     cols = [F.col(key).alias("_key"), F.col(features).alias("x"), F.col("label").cast("int").alias("label")]
     rows = fit.select(*cols, F.lit(False).alias("is_val"))
     vrows = validation.select(*cols, F.lit(True).alias("is_val"))
-    both = rows.unionByName(vrows)
-    n = both.count()
-    parts = max(1, math.ceil(n / params.rows_per_partition))
-    from sevlane.functions.columns import key_hash
-
-    laid = both.withColumn("_h", key_hash(params.seed, "mlp", F.col("_key")))
-    laid = laid.repartition(parts, "_h").sortWithinPartitions("_h", "_key").drop("_h", "_key")
-    data = stage(laid, "mlp-train")
-    groups = max(1, int(math.sqrt(parts)))
+    both = stage(rows.unionByName(vrows).withColumn("_h", key_hash(params.seed, "mlp", "_key")), "mlp-train", cache=False)
+    data = trainer_layout(both, params).cache()
+    groups = max(1, int(math.sqrt(params.trainers)))
+    local = replace(params, batch_size=max(1, params.batch_size // params.trainers), alpha=params.alpha / params.trainers)
 
     weights = init_weights(sizes, params.seed)
     zeros = [np.zeros_like(w) for w in weights]
@@ -289,7 +297,7 @@ def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams
 
     def run_epoch(epoch: int, vec: np.ndarray):
         bcast = spark.sparkContext.broadcast(vec)
-        fn = _epoch_fn(bcast, sizes, params, epoch, groups, t)
+        fn = _epoch_fn(bcast, sizes, local, epoch, groups, t)
         per_part = data.mapInPandas(fn, _EPOCH_TYPE)
         summed = per_part.groupBy("group").applyInPandas(_sum_groups, _EPOCH_TYPE).collect()
         bcast.unpersist()
@@ -333,6 +341,7 @@ def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams
         vec = state_vec.copy()
         summed = run_epoch(epoch + 1, vec)
         finish(pending[1], sum(r["val_correct"] for r in summed), sum(r["val_rows"] for r in summed), pending[0], prev_vec)
-    release(data)
+    data.unpersist()
+    release(both)
     final = best_params if best_params is not None else state_vec[:size]
     return MLPModel(sizes, unflatten(final, sizes), [tuple(r) for r in curve])

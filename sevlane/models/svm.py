@@ -196,8 +196,13 @@ def _platt(margins: DataFrame, pairs) -> np.ndarray:
     return np.array(out)
 
 
-def fit_svm(train: DataFrame, params: SVMParams = SVMParams(), features: str = "scaled", key: str = "accident_id") -> SVMModel:
-    """Fit on (key, scaled features array, label) rows with balanced weights."""
+def fit_svm(train: DataFrame, params: SVMParams = SVMParams(), features: str = "scaled", key: str = "accident_id",
+            calibrate: bool = True) -> SVMModel:
+    """Fit on (key, scaled features array, label) rows with balanced weights.
+
+    ``calibrate=False`` skips the fits behind the probabilities, for callers
+    that only need the predicted class.
+    """
     spark = train.sparkSession
     ship_package(spark)
     classes = sorted(r["label"] for r in train.select("label").distinct().collect())
@@ -216,20 +221,26 @@ def fit_svm(train: DataFrame, params: SVMParams = SVMParams(), features: str = "
     phi = phi_udf(landmarks, projection, gamma)
 
     weights = class_weight_map(balanced_weights(train))
-    mapped = with_weights(train, weights).select(
-        key, "label", "weight", array_to_vector(phi(F.col(features))).alias("_phi")
+    if calibrate:
+        train = stratified_split(train, "label", key, params.calibration_fraction, params.seed, stream="calibration",
+                                 out="_role", names=("fit", "calibrate"))
+    else:
+        train = train.withColumn("_role", F.lit("fit"))
+    data = stage(
+        with_weights(train, weights).select("label", "weight", "_role", array_to_vector(phi(F.col(features))).alias("_phi")),
+        "svm-phi",
     )
-    data = stage(mapped, "svm-phi")
-    calib = stratified_split(data, "label", key, params.calibration_fraction, params.seed, stream="calibration",
-                             out="_role", names=("fit", "calibrate"))
-    calib = stage(calib, "svm-calib")
-    fit_part = calib.filter(F.col("_role") == "fit")
+    if not calibrate:
+        coef, intercept = _fit_pairs(data, pairs, weights, params)
+        release(data)
+        plain = np.tile([1.0, 0.0], (len(pairs), 1))
+        return SVMModel(classes, pairs, float(gamma), landmarks, projection, coef, intercept, plain)
     with ThreadPoolExecutor(max_workers=2) as pool:
         final_f = pool.submit(_fit_pairs, data, pairs, weights, params)
-        calib_f = pool.submit(_fit_pairs, fit_part, pairs, weights, params)
+        calib_f = pool.submit(_fit_pairs, data.filter(F.col("_role") == "fit"), pairs, weights, params)
         coef, intercept = final_f.result()
         c_coef, c_int = calib_f.result()
-    held = calib.filter(F.col("_role") == "calibrate")
+    held = data.filter(F.col("_role") == "calibrate")
     cc = [float(v) for v in c_int]
     rows = c_coef.tolist()
 
@@ -243,5 +254,4 @@ def fit_svm(train: DataFrame, params: SVMParams = SVMParams(), features: str = "
     margins = held.select("label", margin(vector_to_array(F.col("_phi"))).alias("_m"))
     platt = _platt(margins, pairs)
     release(data)
-    release(calib)
     return SVMModel(classes, pairs, float(gamma), landmarks, projection, coef, intercept, platt)

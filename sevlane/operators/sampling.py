@@ -8,9 +8,9 @@ Ranking a whole class in one window would put a third of the table in one
 task. Instead the hash's top bits form buckets: rows are counted per
 (class, bucket), running offsets are taken over that small count table, and
 rows are ranked only within their (class, bucket). Because buckets are hash
-prefixes, offset + rank in bucket equals the rank in the whole class. The
-number of buckets grows with the largest class, so a bucket stays around
-``rows_per_bucket`` rows at any scale.
+prefixes, offset + rank in bucket equals the rank in the whole class. There
+are always ``2^BUCKET_BITS`` buckets a class, so a class of ten billion rows
+has about 2.4 million in each.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sevlane.functions.columns import key_hash
 
 _HASH_BITS = 52
+BUCKET_BITS = 12
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -60,29 +61,19 @@ def split_quotas(counts: dict, test_size: float) -> dict:
     return {c: (train[c], counts[c] - train[c]) for c in labels}
 
 
-def _bucket_bits(largest: int, rows_per_bucket: int) -> int:
-    if largest <= rows_per_bucket:
-        return 0
-    return min(20, math.ceil(math.log2(largest / rows_per_bucket)))
-
-
-def stratified_rank(
-    df: DataFrame, label: str, key: str, seed: int, stream: str, counts: dict, rows_per_bucket: int = 1_000_000
-) -> DataFrame:
+def stratified_rank(df: DataFrame, label: str, key: str, seed: int, stream: str, bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``_rank``: 1..n_c within each class, in (hash, key) order."""
-    bits = _bucket_bits(max(counts.values(), default=0), rows_per_bucket)
-    h = key_hash(seed, stream, key)
-    hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), _HASH_BITS - bits))
+    hashed = df.withColumn("_h", key_hash(seed, stream, key)).withColumn(
+        "_bucket", F.shiftright(F.col("_h"), _HASH_BITS - bits)
+    )
     in_bucket = Window.partitionBy(label, "_bucket").orderBy("_h", key)
     ranked = hashed.withColumn("_r", F.row_number().over(in_bucket))
-    if bits == 0:
-        return ranked.withColumn("_rank", F.col("_r")).drop("_h", "_bucket", "_r")
-    # At most (classes x 2^bits) rows, bounded by the bucket rule above.
+    # One row per class and bucket.
     sizes = hashed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(running), F.lit(0))).drop("_size")
     return (
-        ranked.join(F.broadcast(offsets), [label, "_bucket"])
+        ranked.join(offsets, [label, "_bucket"])
         .withColumn("_rank", F.col("_offset") + F.col("_r"))
         .drop("_h", "_bucket", "_r", "_offset")
     )
@@ -111,7 +102,7 @@ def stratified_split(
     """
     counts = class_counts(df, label)
     quotas = split_quotas(counts, test_size)
-    ranked = stratified_rank(df, label, key, seed, stream, counts)
+    ranked = stratified_rank(df, label, key, seed, stream)
     n_test = _class_map({c: t for c, (_, t) in quotas.items()})[F.col(label)]
     return ranked.withColumn(out, F.when(F.col("_rank") <= n_test, F.lit(names[1])).otherwise(F.lit(names[0]))).drop(
         "_rank"
@@ -145,7 +136,7 @@ def stratified_folds(
     for c in sorted(counts):
         below[c] = acc
         acc += counts[c]
-    ranked = stratified_rank(df, label, key, seed, stream, counts)
+    ranked = stratified_rank(df, label, key, seed, stream)
     offset = _class_map(below)[F.col(label)]
     return ranked.withColumn("fold", F.pmod(offset + F.col("_rank") - F.lit(1), F.lit(k)).cast("int")).drop("_rank")
 

@@ -22,7 +22,7 @@ from sevlane.operators import response as RS
 from sevlane.operators import sampling as SM
 from sevlane.operators import scorecard as SC
 from sevlane.operators import synth as SY
-from sevlane.plans.workspace import job_dir
+from sevlane.plans.workspace import exists, job_dir, written
 from sevlane.sources import files
 from sevlane.sources.tables import read_accident_reports, read_prediction_log, read_score_requests, table_path
 
@@ -107,6 +107,14 @@ def accident_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return FT.assemble_features(labelled(spark, folder))
 
 
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``accident_feature_table`` as a stored table, curated once for each state of the reports."""
+    out = job_dir(spark, "features", table_path(folder, "accident_reports"))
+    if exists(spark, f"{out}/_SUCCESS"):
+        return spark.read.parquet(out)
+    return written(accident_feature_table(spark, folder), out)
+
+
 def export_dataset_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the labelled training records as CSV, then read them back."""
     out = out or job_dir(spark, "export_csv", table_path(folder, "accident_reports"))
@@ -178,7 +186,7 @@ def generate_dataset(spark: SparkSession, folder: str, out: str | None = None, s
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    table = accident_feature_table(spark, folder)
+    table = feature_table(spark, folder)
     return SM.stratified_split(table).select(S.KEY, "label", "split")
 
 
@@ -191,7 +199,7 @@ def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    table = accident_feature_table(spark, folder)
+    table = feature_table(spark, folder)
     return SM.stratified_split(table).filter(F.col("split") == "train").drop("split")
 
 

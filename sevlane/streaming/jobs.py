@@ -9,8 +9,8 @@ processing-time trigger to run continuously.
 
 Redelivered requests are dropped with a streaming ``dropDuplicates`` on
 ``request_id``; its state holds every request id seen, because copies may
-arrive any time later. On a cluster the RocksDB state store keeps that state
-on local disk with checkpointed snapshots.
+arrive any time later. The RocksDB state store keeps that state
+on local disk with checkpointed snapshots, so these jobs select it.
 """
 
 from __future__ import annotations
@@ -42,10 +42,20 @@ def _read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str, trigger: dict | None):
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str, trigger: dict | None):
+    """Run a stream until it ends. A query takes the session's settings as they are when it starts."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 
@@ -90,7 +100,7 @@ def score_requests_stream(spark: SparkSession, source: str, bundle: Bundle, out:
         score_parsed(accepted, bundle).write.mode("overwrite").parquet(f"{out}/responses/batch={batch_id}")
         batch.unpersist()
 
-    _run(parsed.writeStream.foreachBatch(write), f"{out}/checkpoint", trigger)
+    _run(spark, parsed.writeStream.foreachBatch(write), f"{out}/checkpoint", trigger)
     return read_batches(spark, f"{out}/responses", RESPONSE_COLUMNS)
 
 
@@ -125,7 +135,7 @@ def request_counts_stream(spark: SparkSession, source: str, out: str, trigger: d
         F.count(F.when(F.col("error").isNotNull(), 1)).alias("rejected"),
         F.count(F.when(F.col("client_id") == hot_client, 1)).alias("hot_client"),
     )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{out}/result")),
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     return _latest_batch(spark, f"{out}/result").withColumn(
         "hour_start", F.col("hour_start").cast("timestamp_ntz")
@@ -145,32 +155,55 @@ def daily_distinct_clients(spark: SparkSession, source: str, out: str, trigger:
     daily = unique.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg("client_id", lg_k).alias("_sketch")
     )
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{out}/result")),
+    _run(spark, daily.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     result = _latest_batch(spark, f"{out}/result")
     return result.select("day", "requests", F.hll_sketch_estimate("_sketch").alias("clients_approx"))
 
 
+#: Every so many batches, the table is merged into one base folder.
+COMPACT_EVERY = 10
+
+
 def upsert_accident_reports(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge arriving report batches into a table keyed by accident, latest wins.
 
     Each batch is reduced to its latest version per accident and written as
-    its own folder; the table is the latest version per accident over all
-    batch folders (merge on read). Equal ``ingested_at`` rows are identical,
-    so replaying a batch or changing the arrival order leaves the result
-    unchanged.
+    its own folder. Every ``compact_every`` batches, the last base table and
+    the batches after it are merged into a new base, so that a reader merges
+    one base and fewer than ``compact_every`` batches however long the stream
+    has run. Equal ``ingested_at`` rows are identical, so replaying a batch or
+    changing the arrival order leaves the result unchanged.
     """
     stream = _read_stream(spark, source, S.ACCIDENT_REPORTS_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current_versions(batch).write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            merged = read_upserted(batch.sparkSession, out, before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{out}/base/upto={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(write), f"{out}/checkpoint", trigger)
+    _run(spark, stream.writeStream.foreachBatch(write), f"{out}/checkpoint", trigger)
     return read_upserted(spark, out)
 
 
-def read_upserted(spark: SparkSession, out: str) -> DataFrame:
-    """The merged table: latest version per accident over all applied batches."""
-    versions = spark.read.parquet(f"{out}/versions").select(*S.ACCIDENT_REPORTS_SCHEMA.fieldNames())
+def _bases(spark: SparkSession, out: str) -> list[int]:
+    """Last batch of each completely written base table."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out}/base/upto=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [int(f.getPath().getParent().getName().split("=")[1]) for f in found or []]
+
+
+def read_upserted(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The merged table: the latest version per accident in the last base and the batches after it.
+
+    With ``before``, only bases older than that batch count.
+    """
+    columns = S.ACCIDENT_REPORTS_SCHEMA.fieldNames()
+    last = max((b for b in _bases(spark, out) if before is None or b < before), default=-1)
+    versions = spark.read.parquet(f"{out}/versions").where(F.col("batch") > last).select(*columns)
+    if last >= 0:
+        versions = versions.unionByName(spark.read.parquet(f"{out}/base/upto={last}").select(*columns))
     return current_versions(versions)

@@ -48,9 +48,8 @@ def test_split_ignores_partitioning_and_order(spark):
 
 def test_bucketed_rank_equals_whole_class_rank(spark):
     df = _rows_with_classes(spark, (400, 300, 90))
-    counts = SM.class_counts(df, "label")
-    small = SM.stratified_rank(df, "label", "accident_id", 42, "split", counts, rows_per_bucket=25)
-    whole = SM.stratified_rank(df, "label", "accident_id", 42, "split", counts, rows_per_bucket=10_000)
+    small = SM.stratified_rank(df, "label", "accident_id", 42, "split", bits=6)
+    whole = SM.stratified_rank(df, "label", "accident_id", 42, "split", bits=0)
     assert {r["accident_id"]: r["_rank"] for r in small.collect()} == {r["accident_id"]: r["_rank"] for r in whole.collect()}
 
 

@@ -77,9 +77,10 @@ def test_upsert_keeps_latest_version_across_restart(spark, data_dir, scratch):
     folder = os.path.join(scratch, "in")
     rest = _arrive(src, folder, parts=5, first=2)
     out = os.path.join(scratch, "out")
-    jobs.upsert_accident_reports(spark, folder, out, max_files=2)
+    jobs.upsert_accident_reports(spark, folder, out, max_files=1, compact_every=2)
     rest()
-    got = jobs.upsert_accident_reports(spark, folder, out, max_files=2)
+    got = jobs.upsert_accident_reports(spark, folder, out, max_files=1, compact_every=2)
     expected = current_versions(spark.read.parquet(src))
+    assert sorted(os.listdir(os.path.join(out, "base"))) == ["upto=1", "upto=3"]
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
