@@ -148,3 +148,25 @@ def accuracy_by_force(labelled: DataFrame) -> DataFrame:
     """Hold-out accuracy per (model, cleaned force)."""
     hold = labelled.filter(F.col("eval_set") == "holdout")
     return E.accuracy(E.confusion_counts(hold, "label", "predicted", ["model", "force_code"]), ["model", "force_code"])
+
+
+def probability_reliability(labelled: DataFrame) -> DataFrame:
+    """How often each class was recorded where a model gave it a certain probability.
+
+    Probabilities are taken as parts of their sum, so that percentages count
+    like fractions, and sorted into ten bins. Rows without three finite,
+    non-negative values and a positive sum are left out.
+    """
+    p = F.col("probabilities")
+    total = p[0] + p[1] + p[2]
+    usable = _three_present() & F.forall(p, lambda x: (x >= 0) & (x < float("inf"))) & (total > 0)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("severity_class"), F.round(p[c] / total, 6).alias("p"), (F.col("label") == c).alias("hit"))
+        for c in E.CLASSES
+    ])
+    rows = labelled.filter(usable).select("model", F.inline(cells))
+    return rows.groupBy("model", "severity_class", F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("p").alias("mean_probability"),
+        F.avg(F.col("hit").cast("double")).alias("observed_share"),
+    )

@@ -103,3 +103,39 @@ def monthly_severity_counts(current: DataFrame) -> DataFrame:
     return agg.select("month", F.inline(cells), "total").select(
         "month", "label", "n", (F.col("n") / F.col("total")).alias("share")
     )
+
+
+def feature_drift_by_month(curated: DataFrame) -> DataFrame:
+    """Each month's share of every feature value beside its share in the training rows.
+
+    Training rows are the labelled ones. One row per month with accidents,
+    feature and allowed value. ``unseen`` marks values that occur in the month
+    but in no training row, so the models know nothing of them. Everything is
+    counted in one pass, by month; the months are then few rows.
+    """
+    cells = [(f, v) for f in S.FEATURES for v in S.domain_values(f)]
+    known = F.col(S.LABEL).isNotNull()
+    monthly = curated.groupBy(F.trunc(F.to_date("occurred_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count(F.when(known, 1)).alias("_known"),
+        *[F.count(F.when(F.col(f) == v, 1)).alias(f"n{i}") for i, (f, v) in enumerate(cells)],
+        *[F.count(F.when(known & (F.col(f) == v), 1)).alias(f"t{i}") for i, (f, v) in enumerate(cells)],
+    )
+    stacked = F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.lit(v).alias("value"), F.col(f"n{i}").alias("n"), F.col(f"t{i}").alias("_t"))
+        for i, (f, v) in enumerate(cells)
+    ])
+    over_months = Window.partitionBy("feature", "value")
+    rows = monthly.select("month", "_all", "_known", F.inline(stacked)).select(
+        "month", "feature", "value", "n",
+        (F.col("n") / F.col("_all")).alias("month_share"),
+        F.sum("_t").over(over_months).alias("_seen"),
+        F.sum("_known").over(over_months).alias("_rows"),
+    )
+    training_share = F.try_divide("_seen", "_rows")
+    return rows.filter(F.col("month").isNotNull()).select(
+        "month", "feature", "value", "n", "month_share",
+        training_share.alias("training_share"),
+        (F.col("month_share") - training_share).alias("gap"),
+        ((F.col("n") > 0) & (F.col("_seen") == 0)).alias("unseen"),
+    )

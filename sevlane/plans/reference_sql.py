@@ -7,6 +7,8 @@ Ratios of counts are rounded with integer arithmetic so both engines round
 the same exact value half up.
 """
 
+from sevlane.schema import FEATURES, domain_values
+
 CURRENT = """
 cur AS (
   SELECT * FROM accident_reports
@@ -476,3 +478,33 @@ r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS pos,
 s AS (SELECT label, n, base + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS train FROM r),
 rows AS (SELECT 'train' AS split, label, train AS n FROM s UNION ALL SELECT 'test', label, n - train FROM s)
 SELECT split, label, n::BIGINT AS n, """ + pct1("n", "sum(n) OVER (PARTITION BY split)") + """ AS percent FROM rows"""
+
+
+DOMAIN_VALUES = ", ".join(f"('{f}', {v})" for f in FEATURES for v in domain_values(f))
+
+FEATURE_DRIFT_BY_MONTH_SQL = "WITH " + CURATED + f""",
+s AS (
+  UNPIVOT (SELECT date_trunc('month', occurred_at)::DATE AS month, Accident_Severity IS NOT NULL AS known, {", ".join(FEATURES)}
+           FROM curated) ON {", ".join(FEATURES)} INTO NAME feature VALUE value
+),
+months AS (SELECT date_trunc('month', occurred_at)::DATE AS month, count(*) AS total FROM curated WHERE occurred_at IS NOT NULL GROUP BY 1),
+n AS (SELECT month, feature, value, count(*) AS n FROM s GROUP BY ALL),
+t AS (SELECT feature, value, count(*) AS n FROM s WHERE known GROUP BY ALL),
+r AS (
+  SELECT months.month, d.feature, d.value, coalesce(n.n, 0) AS n, coalesce(n.n, 0)::DOUBLE / months.total AS month_share,
+    coalesce(t.n, 0)::DOUBLE / nullif((SELECT count(*) FROM labelled), 0) AS training_share, coalesce(t.n, 0) AS seen
+  FROM months CROSS JOIN (VALUES {DOMAIN_VALUES}) d(feature, value)
+  LEFT JOIN n ON n.month = months.month AND n.feature = d.feature AND n.value = d.value
+  LEFT JOIN t ON t.feature = d.feature AND t.value = d.value
+)
+SELECT month, feature, value, n, month_share, training_share, month_share - training_share AS gap, n > 0 AND seen = 0 AS unseen FROM r"""
+
+PROBABILITY_RELIABILITY_SQL = "WITH " + LABELLED_LOG + """,
+ok AS (
+  SELECT *, list_sum(probabilities) AS total FROM lab
+  WHERE len(probabilities) = 3 AND len(list_filter(probabilities, lambda x: x >= 0 AND isfinite(x))) = 3
+),
+s AS (SELECT model, label, range::INT AS severity_class, round(probabilities[range + 1] / total, 6) AS p FROM ok, range(3) WHERE total > 0)
+SELECT model, severity_class, least(floor(p * 10), 9)::INT AS bin, count(*) AS n, avg(p) AS mean_probability,
+  avg((label = severity_class)::INT::DOUBLE) AS observed_share
+FROM s GROUP BY ALL"""

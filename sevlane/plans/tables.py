@@ -353,3 +353,31 @@ def store_and_load_reports(spark: SparkSession, folder: str, out: str | None = N
     lab = _labelled_log(spark, folder)
     files.write_reports(PL.compare_logged_models(lab), PL.logged_classification_report(lab), out)
     return files.read_reports(spark, out)
+
+
+# ---- monitoring -------------------------------------------------------------
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly feature-value shares against those of the training rows."""
+    return P.feature_drift_by_month(curated(spark, folder))
+
+
+def request_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted requests by hour of day, model and kind of client, with the busiest hour."""
+    return R.request_latency_profile(_parsed(spark, folder))
+
+
+def probability_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded shares of each class by the probability that models gave it."""
+    return PL.probability_reliability(_labelled_log(spark, folder))
+
+
+def generate_matching_dataset(spark: SparkSession, folder: str, out: str | None = None, times: int = 10, seed: int = 42) -> DataFrame:
+    """Synthetic accidents that share the recorded ones' value shares, also exported as CSV."""
+    src = table_path(folder, "accident_reports")
+    out = out or job_dir(spark, "matching_dataset", src, params=f"{times}|{seed}")
+    table = written(labelled(spark, folder).select(*S.FEATURES, S.LABEL), f"{out}/recorded")
+    rows = SY.generate_matching(table, times * table.count(), seed)
+    files.write_csv(rows, f"{out}/csv")
+    return rows

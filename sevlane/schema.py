@@ -49,6 +49,14 @@ DOMAINS = {
     "Road_Surface": ("range", 0, 2),
 }
 
+
+
+def domain_values(feature: str) -> list[int]:
+    """Every allowed value of a feature, ascending."""
+    kind, *spec = DOMAINS[feature]
+    return list(range(spec[0], spec[1] + 1)) if kind == "range" else list(spec[0])
+
+
 # Sampling distributions of the synthetic generator: (values, probabilities).
 SAMPLING = {
     "Hour_of_Day": (list(range(24)), None),
@@ -127,6 +135,32 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+# Features of a casualty record, in model order; the label is its outcome, 0-3.
+CASUALTY_FEATURES = [
+    "age_years",
+    "casualty_role",
+    "impact_speed_kmh",
+    "restraint_used",
+    "airbag_deployed",
+    "minutes_to_care",
+    "vehicle_age_years",
+]
+CASUALTY_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("casualty_id", T.LongType()),
+        T.StructField("accident_id", T.LongType()),
+        T.StructField("recorded_at", T.TimestampNTZType()),
+        T.StructField("age_years", T.IntegerType()),
+        T.StructField("casualty_role", T.IntegerType()),
+        T.StructField("impact_speed_kmh", T.DoubleType()),
+        T.StructField("restraint_used", T.IntegerType()),
+        T.StructField("airbag_deployed", T.IntegerType()),
+        T.StructField("minutes_to_care", T.DoubleType()),
+        T.StructField("vehicle_age_years", T.IntegerType()),
+        T.StructField("outcome", T.IntegerType()),
+    ]
+)
+
 PREDICTION_LOG_SCHEMA = T.StructType(
     [
         T.StructField("log_id", T.LongType()),

@@ -1,4 +1,4 @@
-"""Declared-schema readers for the three raw tables.
+"""Declared-schema readers for the raw tables.
 
 Schemas are fixed in code and never inferred. Column pruning and filters still
 reach the Parquet scan, because the declared schema only fixes types.
@@ -33,6 +33,11 @@ def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.PREDICTION_LOG_SCHEMA).parquet(path)
 
 
+def read_casualty_records(spark: SparkSession, path: str) -> DataFrame:
+    """People hurt in accidents, with their outcome once it is known."""
+    return spark.read.schema(S.CASUALTY_RECORDS_SCHEMA).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
+from sevlane import schema as S
 from sevlane.plans import reference_sql as Q
 from sevlane.plans import tables as T
 
@@ -48,6 +50,8 @@ CASES = {
     "format_response": Q.FORMAT_RESPONSE_SQL,
     "prediction_drift_by_month": Q.PREDICTION_DRIFT_BY_MONTH_SQL,
     "accuracy_by_force": Q.ACCURACY_BY_FORCE_SQL,
+    "feature_drift_by_month": Q.FEATURE_DRIFT_BY_MONTH_SQL,
+    "probability_reliability": Q.PROBABILITY_RELIABILITY_SQL,
     "split_class_counts": Q.SPLIT_CLASS_COUNTS_SQL,
 }
 
@@ -58,3 +62,32 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     df = getattr(T, name)(spark, path)
     assert_same_rows(df, path, CASES[name])
+
+
+def test_request_profile_counts_every_accepted_request_once(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    accepted = T._parsed(spark, folder).where("error IS NULL").select("received_at", "model", "client_id").collect()
+    hours = Counter()
+    for r in accepted:
+        client = r["client_id"] or ""
+        kind = "console" if client == "ops-console-01" else "kiosk" if client.startswith("kiosk-") else "other"
+        hours[(r["received_at"].date(), r["received_at"].hour, r["model"], kind)] += 1
+    rows = T.request_latency_profile(spark, folder).collect()
+    assert len(rows) == len({(r["hour_of_day"], r["model"], r["client_class"]) for r in rows}) == 216
+    for r in rows:
+        own = [n for k, n in hours.items() if k[1:] == (r["hour_of_day"], r["model"], r["client_class"])]
+        whole = sum(n for k, n in hours.items() if k[1] == r["hour_of_day"])
+        assert (r["accepted"], r["peak"]) == (sum(own), max(own, default=0))
+        assert r["share"] == (pytest.approx(sum(own) / whole) if whole else None)
+
+
+def test_matching_dataset_has_the_recorded_shares(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    source = T.labelled(spark, folder).toPandas()
+    rows = T.generate_matching_dataset(spark, folder, out=os.path.join(scratch, "out")).toPandas()
+    n = len(rows)
+    assert sorted(rows["row_id"]) == list(range(10 * len(source)))
+    for c in [*S.FEATURES, S.LABEL]:
+        want, got = source[c].value_counts(normalize=True), rows[c].value_counts(normalize=True)
+        assert set(got.index) <= set(want.index)
+        assert (want - got.reindex(want.index).fillna(0)).abs().max() <= 2.5 / n**0.5 + 0.001
