@@ -33,6 +33,8 @@ CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 UNEVEN = ("  ", " \n", "\n ", "\n\n", *SPACE.replace(" ", "").replace("\n", ""))
 MARKS = "!\"#$%&'()*,-./:;?@[]_{|}"
 REMEMBERED = 500_000
+#: Cuts after which a worker encodes the texts that it has gathered.
+AT_ONCE = 30_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -88,13 +90,30 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids (unsigned 32-bit) of each whole text; null counts as empty."""
+        waiting, new, size = [], set(), 0
         for text in texts:
-            keys = self._keys(text or "")
-            if len(self.remembered) > REMEMBERED:
+            if not waiting and len(self.remembered) > REMEMBERED:
                 self.remembered.clear()
-            if new := set(keys).difference(self.remembered):
-                self._learn(new)
-            yield np.frombuffer(b"".join(map(self.remembered.__getitem__, keys)), "<u4")
+            keys = self._keys(text or "")
+            found = list(map(self.remembered.get, keys))
+            gaps = [i for i, x in enumerate(found) if x is None] if None in found else []
+            missing = [keys[i] for i in gaps]
+            waiting.append((found, gaps, missing))
+            new.update(missing)
+            size += len(keys)
+            if size >= AT_ONCE:
+                yield from self._ids(waiting, new)
+                waiting, new, size = [], set(), 0
+        yield from self._ids(waiting, new)
+
+    def _ids(self, texts: list[tuple[list, list[int], list[str]]], new: set[str]) -> list[np.ndarray]:
+        """Ids of texts given as the ids of their cuts, with gaps where a cut is one of the ``new`` ones."""
+        if new:
+            self._learn(new)
+        for found, gaps, missing in texts:
+            for i, key in zip(gaps, missing, strict=True):
+                found[i] = self.remembered[key]
+        return [np.frombuffer(b"".join(found), "<u4") for found, _, _ in texts]
 
     @staticmethod
     def _keys(text: str) -> list[str]:
@@ -116,19 +135,21 @@ class Codec:
             if len(word) < len(key) and word.isalpha():
                 parts[key] = word, "\r" + key[len(word) :]
         new = keys.difference(parts).union(*parts.values()).difference(known)
-        # A cut without white space before it is written after a line end, which is one token of its own.
-        after_line = {x for x in new if x[0] == "\r" and x[1] not in SPACE}
-        alone = [x for x in new if x[0] == "\r" and x[1] in SPACE]
+        marked = [x for x in new if x[0] == "\r"]
+        alone = [x for x in marked if x[1] in SPACE]
         for key, found in zip(alone, self.tokenizer.encode_batch_fast([x[1:] for x in alone], add_special_tokens=False) if alone else (), strict=True):
             known[key] = np.array(found.ids, "<u4").tobytes()
-        if joined := list(new.difference(alone)):
-            written = ["\n" + x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in joined]
+        # A cut without white space before it is written after a line end, which is one token of its own.
+        after_line = [x for x in marked if x[1] not in SPACE]
+        others = list(new.difference(marked))
+        if joined := after_line + others:
+            written = ["\n" + x[1:] for x in after_line] + [x if x[0] == "\n" else " " + x for x in others]
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(written)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x.encode()) for x in written])) + 1
-            data, start = ids.tobytes(), 0
-            for key, end in zip(joined, (ends * 4).tolist(), strict=True):
-                known[key] = data[start + 4 * (key in after_line) : end]
-                start = end
+            ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x.encode()) for x in written])) + 1)
+            starts = np.concatenate([[0], ends[:-1]])
+            starts[: len(after_line)] += 4
+            data = ids.tobytes()
+            known.update(zip(joined, map(data.__getitem__, map(slice, starts.tolist(), ends.tolist())), strict=True))
         for key, (word, marks) in parts.items():
             known[key] = known[word] + known[marks]
 
