@@ -5,9 +5,9 @@ battery of randomness tests adds strings no pattern knows. For each long run
 of code characters it infers the encoding and tests that its alphabet is used
 evenly (chi-squared), that the order is free of runs, and that neighbours are
 uncorrelated. A string is reported if all three tests let it pass as random
-and ordinary text of that length and alphabet would hardly be so even. How
-hardly is set by false-discovery control (Benjamini-Hochberg) over the strings
-of the whole corpus, separately for each range of lengths.
+and it is far likelier as one than by the character pairs of ordinary text. How
+far is set by false-discovery control (Benjamini-Hochberg) over the strings of
+the whole corpus, separately for each range of lengths.
 """
 
 from __future__ import annotations
@@ -42,7 +42,12 @@ RUN[list((UPPER + LOWER + DIGITS + "+/_-=").encode())] = True
 REJECT = 0.001 / 3
 #: Ranges of length with thresholds of their own begin at these lengths.
 BANDS = (16, 24, 32, 48, 64, 128)
-STEP = 0.1  # width of the bins in which deviations are counted
+STEP = 0.1  # width of the bins in which evidence is counted
+#: Code characters without regard to case, as headings and names differ from text in case only.
+FOLDED = LOWER + DIGITS + "+/_-="
+PLACE = np.full(256, -1)
+PLACE[list(FOLDED.encode())] = np.arange(len(FOLDED))
+PLACE[list(UPPER.encode())] = np.arange(len(UPPER))
 
 
 def long_runs(data: bytes) -> list[tuple[int, int]]:
@@ -58,11 +63,13 @@ def _normal_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def deviation(run: str, frequency: np.ndarray) -> float | None:
-    """How far below ordinary text's the unevenness of ``run`` is, in standard deviations.
+def evidence(run: str, ordinary: np.ndarray) -> float | None:
+    """Log of how much likelier ``run`` is as a random string than as ordinary text.
 
-    ``frequency`` counts each byte in the corpus. None if a test rejects that
-    the string is random, or if it is all digits, which counts and ids are too.
+    ``ordinary`` has the log probability of each folded character after each
+    other. Ordinary text reaches evidence ``x`` with a probability of at most
+    ``exp(-x)``. None if a test rejects that the string is random, or if it is
+    all digits, which counts and ids are too.
     """
     if run.isdigit():
         return None
@@ -80,20 +87,16 @@ def deviation(run: str, frequency: np.ndarray) -> float | None:
     serial = float(np.corrcoef(at[:-1], at[1:])[0, 1]) if at[:-1].std() and at[1:].std() else 1.0
     if _normal_tail((runs - mean) / spread) < REJECT or _normal_tail(serial * math.sqrt(n)) < REJECT:
         return None
-    share = frequency[list(alphabet.encode())] + 0.5
-    share = share / share.sum()
-    s2, s3 = float((share**2).sum()), float((share**3).sum())
-    expected = size * (1 - s2) + size * n * s2 - n
-    # Variance of the number of pairs of equal characters, in ordinary text.
-    pairs = n * (n - 1) / 2 * (s2 - s2 * s2) + n * (n - 1) * (n - 2) * (s3 - s2 * s2)
-    return (expected - chi) / (2 * size / n * math.sqrt(max(pairs, 1e-9)))
+    folded = PLACE[list(run.encode())]
+    share = np.bincount(PLACE[list(alphabet.encode())], minlength=len(FOLDED)) / size
+    return float((np.log(share[folded[1:]]) - ordinary[folded[:-1], folded[1:]]).sum())
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """What ordinary text looks like, and the deviation from which each length range reports."""
+    """Log probabilities of character pairs in ordinary text, and the evidence from which each length range reports."""
 
-    frequency: tuple[int, ...]
+    ordinary: np.ndarray
     thresholds: tuple[float, ...]
 
 
@@ -112,28 +115,32 @@ def _counts(df: DataFrame, text: str, count) -> dict[int, int]:
         yield pa.RecordBatch.from_pydict({"k": pa.array(found.keys(), pa.int64()), "n": pa.array(found.values(), pa.int64())})
 
     rows = df.select(text).mapInArrow(run, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
-    return {r.k: r.n for r in rows.collect()}  # bytes, or length ranges times bins
+    return {r.k: r.n for r in rows.collect()}  # character pairs, or length ranges times bins
 
 
 def calibrate(df: DataFrame, text: str = "text", rate: float = 0.001) -> Calibration:
-    """Learn letter frequencies and thresholds from all texts of ``df``.
+    """Learn character pairs and thresholds from all texts of ``df``.
 
     ``rate`` is the share of false discoveries allowed in each length range.
     """
     ship_package(df.sparkSession)
 
-    def letters(x: str, found: dict[int, int]) -> None:
-        counts = np.bincount(np.frombuffer(x.encode(), np.uint8), minlength=256)
-        for b in np.flatnonzero(counts).tolist():
-            found[b] = found.get(b, 0) + int(counts[b])
+    size = len(FOLDED)
 
-    seen = _counts(df, text, letters)
-    frequency = np.array([seen.get(b, 0) for b in range(256)])
+    def pairs(x: str, found: dict[int, int]) -> None:
+        at = PLACE[np.frombuffer(x.encode(), np.uint8)]
+        counts = np.bincount((at[:-1] * size + at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)], minlength=size * size)
+        for pair in np.flatnonzero(counts).tolist():
+            found[pair] = found.get(pair, 0) + int(counts[pair])
+
+    seen = _counts(df, text, pairs)
+    counts = np.array([seen.get(pair, 0) + 1 for pair in range(size * size)]).reshape(size, size)
+    ordinary = np.log(counts / counts.sum(1, keepdims=True))
 
     def bins(x: str, found: dict[int, int]) -> None:
         data = x.encode()
         for a, b in long_runs(data):
-            far = deviation(data[a:b].decode(), frequency)
+            far = evidence(data[a:b].decode(), ordinary)
             k = _band(b - a) * 100_000 + (0 if far is None else 1 + min(int(max(far, 0) / STEP), 99_000))
             found[k] = found.get(k, 0) + 1
 
@@ -144,10 +151,10 @@ def calibrate(df: DataFrame, text: str = "text", rate: float = 0.001) -> Calibra
         total, above, least = sum(n for _, n in own), 0, math.inf
         for k, n in own:
             above += n
-            if k and _normal_tail((k - 1) * STEP) / 2 <= rate * above / total:
+            if k and math.exp((1 - k) * STEP) <= rate * above / total:
                 least = (k - 1) * STEP
         thresholds.append(least)
-    return Calibration(tuple(frequency.tolist()), tuple(thresholds))
+    return Calibration(ordinary, tuple(thresholds))
 
 
 def secret_spans(text: str, calibration: Calibration) -> list[tuple[int, int, int]]:
@@ -158,7 +165,7 @@ def secret_spans(text: str, calibration: Calibration) -> list[tuple[int, int, in
     found = []
     if ":" in text or "=" in text:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
-    data, frequency = text.encode(), np.array(calibration.frequency)
+    data = text.encode()
     runs = long_runs(data)
     shift = (lambda i: i) if len(data) == len(text) else (lambda i: len(data[:i].decode()))
     random = []
@@ -167,7 +174,7 @@ def secret_spans(text: str, calibration: Calibration) -> list[tuple[int, int, in
         found += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(run) if len(m[0]) >= LEAST_ACCESS]
         found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(run)]
         if calibration.thresholds[_band(b - a)] < math.inf:
-            far = deviation(run, frequency)
+            far = evidence(run, calibration.ordinary)
             if far is not None and far >= calibration.thresholds[_band(b - a)]:
                 random.append((at, 3, at + b - a))
     return sorted(found + [r for r in random if not any(f[0] < r[2] and r[0] < f[2] for f in found)])
