@@ -51,18 +51,24 @@ def fit_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
     return Tree(planes, cuts)
 
 
-def search_leaves(forest: list[Tree], query: np.ndarray, visits: int) -> np.ndarray:
-    """For each tree and leaf whether ``query`` visits it; ``visits`` leaves in all, nearest first."""
+def search_leaves(forest: list[Tree], query: np.ndarray, visits: int, held: np.ndarray, least: int) -> np.ndarray:
+    """For each tree and leaf whether ``query`` visits it, nearest first.
+
+    It visits ``visits`` leaves in all, and more until those of one tree have
+    ``least`` rows or none is left. ``held`` counts the rows by tree and leaf.
+    """
     seen = np.zeros((len(forest), len(forest[0].cuts) + 1), bool)
     sides = [t.planes @ query - t.cuts for t in forest]
     queue = [(0.0, t, 0) for t in range(len(forest))]
-    while queue and visits:
+    met = np.zeros(len(forest), np.int64)
+    while queue and (visits > 0 or met.max() < least):
         far, t, node = heapq.heappop(queue)
         while node < len(sides[t]):
             margin = float(sides[t][node])
             heapq.heappush(queue, (max(far, abs(margin)), t, 2 * node + 1 + (margin <= 0)))
             node = 2 * node + 1 + (margin > 0)
         seen[t, node - len(sides[t])] = True
+        met[t] += held[t, node - len(sides[t])]
         visits -= 1
     return seen
 
@@ -95,8 +101,8 @@ def nearest_neighbours(
     Columns: ``query_id``, ``rank`` (from 1), ``key`` and ``score`` (the
     distance, in double precision); ties go to the smaller key. A row is no
     neighbour of its own key. Each query visits the share ``visited`` of all
-    leaves. Rows whose vector is null, zero, incomplete or of another length
-    than the first sampled one take no part. Queries go to the rows in blocks
+    leaves, and more if they have too few rows. Rows whose vector is null,
+    zero, incomplete or of another length than the first sampled one take no part. Queries go to the rows in blocks
     of about ``block``; every row is indexed.
     """
     spark = vectors.sparkSession
@@ -114,10 +120,22 @@ def nearest_neighbours(
     forest = spark.sparkContext.broadcast([fit_tree(points, depth, rng) for _ in range(trees)])
     visits = max(trees, round(visited * trees * 2**depth))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros((trees, 2**depth), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                own += [np.bincount(t.leaves(_matrix(batch.column(0))), minlength=2**depth) for t in forest.value]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size)), pa.array(own.ravel())], ["leaf", "n"])
+
+    held = np.zeros(trees * 2**depth, np.int64)
+    for r in rows.select("v").mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).collect():
+        held[r.leaf] = r.n
+    held = held.reshape(trees, -1)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                seen = [np.packbits(search_leaves(forest.value, q, visits)).tobytes() for q in _matrix(batch.column(1))]
+                seen = [np.packbits(search_leaves(forest.value, q, visits, held, k + 1)).tobytes() for q in _matrix(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seen, pa.binary())], ["id", "v", "seen"])
 
     planned = asked.mapInArrow(visit, f"id {kind}, v array<double>, seen binary").persist()
