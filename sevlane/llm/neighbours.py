@@ -102,7 +102,7 @@ def nearest_neighbours(
     distance, in double precision); ties go to the smaller key. A row is no
     neighbour of its own key. Each query visits the share ``visited`` of all
     leaves, and more if they have too few rows. Rows whose vector is null,
-    zero, incomplete or of another length than the first sampled one take no part. Queries go to the rows in blocks
+    zero, incomplete or not of the commonest length take no part. Queries go to the rows in blocks
     of about ``block``; every row is indexed.
     """
     spark = vectors.sparkSession
@@ -110,13 +110,12 @@ def nearest_neighbours(
     rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
     kind = vectors.schema[key].dataType.simpleString()
     result = f"query_id {kind}, id {kind}, score double"
-    fitted = [r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
-    if not fitted:
+    lengths = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if not lengths:
         return spark.createDataFrame([], f"query_id {kind}, rank int, {key} {kind}, score double")
-    size = len(fitted[0])
-    rows, asked = rows.where(F.size("v") == size), asked.where(F.size("v") == size)
+    rows, asked = rows.where(F.size("v") == lengths["size"]), asked.where(F.size("v") == lengths["size"])
     rng = np.random.default_rng(seed)
-    points = np.array([v for v in fitted if len(v) == size])
+    points = np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()])
     forest = spark.sparkContext.broadcast([fit_tree(points, depth, rng) for _ in range(trees)])
     visits = max(trees, round(visited * trees * 2**depth))
 
