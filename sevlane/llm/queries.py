@@ -14,6 +14,7 @@ from sevlane.llm.language import identify_language, language_samples
 from sevlane.llm.near_duplicates import near_duplicates
 from sevlane.llm.neighbours import nearest_neighbours
 from sevlane.llm.page_text import extract_text
+from sevlane.llm.repeated_bytes import remove_repeats
 from sevlane.llm.secrets import calibrate, find_secrets
 from sevlane.llm.suffix_tree_lm import score_texts
 from sevlane.llm.token_files import read_token_files, write_token_files
@@ -95,3 +96,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents: five-word shingles, Jaccard similarity of 0.8 or more."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 200 bytes that starts in two places or more, and report a digest of what is left."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
