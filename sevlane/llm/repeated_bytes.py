@@ -38,11 +38,11 @@ from sevlane.session import ship_package
 
 GRAM = 32
 #: Different passages around one gram that a task sorts together.
-MOST_PASSAGES = 20_000
+MOST_PASSAGES = 10_000
 #: Bytes of passages whose suffixes are sorted together, in whole groups.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 #: Suffixes whose further bytes are compared together, in whole groups.
-BLOCK_SUFFIXES = 200_000
+BLOCK_SUFFIXES = 100_000
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 HIGH, LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
@@ -178,55 +178,69 @@ def _anchors(df: DataFrame, key: str, text: str, span: int) -> DataFrame:
     return texts.mapInArrow(run, "gram long, passage long, uid long, start int, length int")
 
 
-def _tree_repeats(passages: DataFrame, span: int) -> DataFrame:
-    """``repeat``, ``passage``, ``start`` and ``length`` of the repeats within each gram's passages."""
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of intervals, as disjoint ones in order that do not touch."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], starts[1:] > ends[:-1]])
+    return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
+
+
+def _tree_repeats(passages: DataFrame, span: int, merged: bool) -> DataFrame:
+    """``repeat``, ``passage``, ``uid``, ``start`` and ``length`` of the repeats within each gram's passages.
+
+    ``merged`` joins overlapping repeats of a passage, without a ``repeat``,
+    and leaves out passages that are known to repeat as a whole.
+    """
+    columns = ["repeat", "passage", "uid", "start", "length"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, bodies, size, last = [], [], 0, None
+        rows, size, last = [], 0, None
 
         def search() -> pa.RecordBatch:
+            names, uids, bases, several, bodies = (list(x) for x in zip(*rows, strict=True))
             repeat, own, start, length = repeats(bodies, span)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (repeat, np.array(names, np.int64)[own], start, length)], ["repeat", "passage", "start", "length"])
+            if merged and len(own):
+                single = ~np.array(several)[own]
+                own, start, length = own[single], start[single], length[single]
+                if len(own):  # passages lie far apart on one line, so one call merges all of them
+                    apart = 4 * span
+                    first, end = merge_spans(own * apart + start, own * apart + start + length)
+                    own, start, length = first // apart, first % apart, end - first
+                repeat = np.zeros(len(own), np.int64)
+            found = repeat, np.array(names, np.int64)[own], np.array(uids, np.int64)[own], np.array(bases, np.int64)[own] + start, length
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], columns)
 
         for batch in batches:
-            for gram, name, body in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for gram, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if gram != last and size >= BLOCK_BYTES:
                     yield search()
-                    names, bodies, size = [], [], 0
-                if gram != last or name != names[-1]:  # a repeated row brings its passage twice
-                    names.append(name)
-                    bodies.append(body)
-                    size += len(body)
+                    rows, size = [], 0
+                if gram != last or row[0] != rows[-1][0]:  # a repeated row brings its passage twice
+                    rows.append(row)
+                    size += len(row[-1])
                 last = gram
-        if bodies:
+        if rows:
             yield search()
 
-    ordered = passages.select("gram", "passage", "body").repartition("gram").sortWithinPartitions("gram", "passage")
-    return ordered.mapInArrow(run, "repeat long, passage long, start long, length long")
+    ordered = passages.select("gram", "passage", "uid", "start", "several", "body").repartition("gram").sortWithinPartitions("gram", "passage")
+    return ordered.mapInArrow(run, "repeat long, passage long, uid long, start long, length long")
 
 
-def _window_repeats(passages: DataFrame, span: int) -> DataFrame:
+def _window_repeats(passages: DataFrame, span: int, merged: bool) -> DataFrame:
     """The same for grams with very many passages: every repeated window by itself, counted over the cluster."""
     windows = passages.dropDuplicates(["gram", "passage"]).select(
-        "passage", "body", F.explode(F.sequence(F.lit(1), F.length("body") - (span - 1))).alias("at")
+        "passage", "uid", "several", "start", "body", F.explode(F.sequence(F.lit(0), F.length("body") - span)).alias("at")
     )
-    window = F.substring("body", F.col("at"), F.lit(span))
-    hashed = windows.select("passage", F.xxhash64(window).alias("repeat"), F.xxhash64(F.lit(1), window).alias("more"), (F.col("at") - 1).cast("long").alias("start"))
-    several = hashed.groupBy("repeat", "more").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return hashed.join(several, ["repeat", "more"]).select("repeat", "passage", "start", F.lit(span).cast("long").alias("length"))
+    window = F.substring("body", F.col("at") + 1, F.lit(span))
+    hashed = windows.select("passage", "uid", "several", F.xxhash64(window).alias("repeat"), F.xxhash64(F.lit(1), window).alias("more"), (F.col("start") + F.col("at")).cast("long").alias("start"))
+    recurring = hashed.groupBy("repeat", "more").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    found = hashed.where("not several") if merged else hashed
+    return found.join(recurring, ["repeat", "more"]).select("repeat", "passage", "uid", "start", F.lit(span).cast("long").alias("length"))
 
 
-def repeated_passages(
-    df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 200, most_passages: int = MOST_PASSAGES
-) -> DataFrame:
-    """All occurrences of strings of ``span`` (64 or more) bytes that repeat within or across texts.
-
-    Columns: ``repeat`` (a hash of the string), ``uid`` (``xxhash64`` of key
-    and text), ``start`` and ``length`` in bytes. Longer repeats come as chains
-    of overlapping ones, of up to twice ``span`` bytes each. Together they cover
-    exactly the bytes of all strings of ``span`` bytes that start in two places
-    or more. Repeated rows count as two texts. Null and short texts have none.
-    """
+def _search(df: DataFrame, key: str, text: str, span: int, most_passages: int, merged: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Passages around grams that occur more than once, the different ones among them, and the repeats inside those."""
     if span < 2 * GRAM:
         raise ValueError(f"span must be {2 * GRAM} or more")
     ship_package(df.sparkSession)
@@ -234,41 +248,57 @@ def repeated_passages(
     grams = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("mixed")).where("n > 1").drop("n")
     shared = staged(found.join(grams, "gram"), "shared")
 
-    counted = shared.where("mixed").groupBy("gram", "passage").agg(F.count("*").alias("n"), F.min(F.struct("uid", "start", "length")).alias("at"))
-    classes = staged(counted.select("gram", "passage", "n", "at.*"), "classes")
+    counted = shared.where("mixed").groupBy("gram", "passage").agg((F.count("*") > 1).alias("several"), F.min(F.struct("uid", "start", "length")).alias("at"))
+    classes = staged(counted.select("gram", "passage", "several", "at.*"), "classes")
     crowded = classes.groupBy("gram").agg((F.count("*") > most_passages).alias("crowded"))
-    wanted = classes.join(crowded, "gram").groupBy("uid").agg(F.collect_list(F.struct("gram", "passage", "start", "length", "crowded")).alias("wanted"))
+    place = F.struct("gram", "passage", "start", "length", "several", "crowded")
+    wanted = classes.join(crowded, "gram").groupBy("uid").agg(F.collect_list(place).alias("wanted"))
+    names = ["gram", "passage", "start", "several", "crowded"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for packed, places in zip(batch.column(0), batch.column(1), strict=True):
+            for uid, packed, places in zip(*batch.columns, strict=True):
                 data, rows = unpack.decompress(packed.as_py()), places.values
                 spans = zip(rows.field("start").to_pylist(), rows.field("length").to_pylist(), strict=True)
                 bodies = pa.array([data[s : s + n] for s, n in spans], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.field("gram"), rows.field("passage"), rows.field("crowded"), bodies], ["gram", "passage", "crowded", "body"])
+                yield pa.RecordBatch.from_arrays([pa.array([uid.as_py()] * len(rows)), *[rows.field(c) for c in names], bodies], ["uid", *names, "body"])
 
-    texts = packed_texts(df, key, text).join(wanted, "uid").select("packed", "wanted")
-    bodies = texts.mapInArrow(fetch, "gram long, passage long, crowded boolean, body binary")
-    if classes.join(crowded, "gram").where("crowded").isEmpty():
-        parts = _tree_repeats(bodies, span)
-    else:
-        bodies = staged(bodies, "passages")
-        parts = _tree_repeats(bodies.where("not crowded"), span).union(_window_repeats(bodies.where("crowded"), span))
+    texts = packed_texts(df, key, text).join(wanted, "uid").select("uid", "packed", "wanted")
+    bodies = texts.mapInArrow(fetch, "uid long, gram long, passage long, start int, several boolean, crowded boolean, body binary")
+    if crowded.where("crowded").isEmpty():
+        return shared, classes, _tree_repeats(bodies, span, merged)
+    bodies = staged(bodies, "passages")
+    return shared, classes, _tree_repeats(bodies.where("not crowded"), span, merged).union(_window_repeats(bodies.where("crowded"), span, merged))
 
-    whole = shared.where("not mixed").select(F.col("passage").alias("repeat"), "uid", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"))
-    members = shared.where("mixed").select("passage", "uid", F.col("start").alias("base"), F.col("length").alias("size"))
-    several = classes.where("n > 1").select("passage", F.col("passage").alias("repeat"), F.lit(0).cast("long").alias("start"), F.col("length").cast("long").alias("length"))
-    inner = members.join(parts.select("passage", "repeat", "start", "length").union(several), "passage")
-    return whole.union(inner.select("repeat", "uid", (F.col("base") + F.col("start")).alias("start"), "length"))
 
+def repeated_passages(
+    df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 200, most_passages: int = MOST_PASSAGES
+) -> DataFrame:
+    """All occurrences of strings of ``span`` (64 or more) bytes that repeat within or across texts.
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Union of intervals, as disjoint ones in order that do not touch."""
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    new = np.concatenate([[True], starts[1:] > ends[:-1]])
-    return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
+    Columns: ``repeat`` (a hash of the string), ``uid`` (``xxhash64`` of key
+    and text), ``start`` and ``length`` in bytes. Longer repeats come as chains
+    of overlapping ones, of up to twice ``span`` bytes each. Together they cover
+    exactly the bytes of all strings of ``span`` bytes that start in two places
+    or more. Repeated rows count as two texts. Null and short texts have none.
+    """
+    shared, classes, parts = _search(df, key, text, span, most_passages, merged=False)
+    start, length = F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length")
+    whole = shared.where("not mixed").select(F.col("passage").alias("repeat"), "uid", start, length)
+    members = shared.where("mixed").select("passage", F.col("uid").alias("member"), F.col("start").alias("base"))
+    several = classes.where("several").select(F.col("passage").alias("repeat"), "passage", "uid", start, length)
+    first = classes.select("passage", F.col("start").alias("first"))
+    inner = parts.union(several).join(first, "passage").join(members, "passage")
+    return whole.union(inner.select("repeat", F.col("member").alias("uid"), F.col("base") + F.col("start") - F.col("first"), "length"))
+
+
+def _repeated_places(df: DataFrame, key: str, text: str, span: int, most_passages: int) -> DataFrame:
+    """``uid``, ``start`` and ``length`` of stretches that together cover all repeats."""
+    shared, classes, parts = _search(df, key, text, span, most_passages, merged=True)
+    several = classes.where("several").select("gram", "passage")
+    whole = shared.where("not mixed").unionByName(shared.where("mixed").join(several, ["gram", "passage"], "left_semi"))
+    return whole.select("uid", "start", "length").union(parts.select("uid", F.col("start").cast("int"), F.col("length").cast("int")))
 
 
 def remove_repeats(
@@ -282,8 +312,8 @@ def remove_repeats(
     texts as given. Removal may cut a character in two. Null texts count as
     empty. Keys may be null or repeat; other columns are ignored.
     """
-    places = repeated_passages(df, key, text, span, most_passages).distinct()
-    places = places.groupBy("uid").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    places = _repeated_places(df, key, text, span, most_passages)
+    places = places.groupBy("uid").agg(F.collect_set(F.struct("start", "length")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from sevlane.llm.repeated_bytes import common_prefix_intervals, remove_repeats, repeats
+from sevlane.llm.repeated_bytes import common_prefix_intervals, remove_repeats, repeated_passages, repeats
 
 SPAN = 64
 
@@ -73,6 +73,20 @@ def test_removal_equals_brute_force(spark, most_passages):
     assert found == sorted(wanted)
 
 
+def test_occurrences_hold_equal_strings(spark):
+    texts = [t for t in made_texts(7) if t]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    uids = {r.uid: texts[r.doc_id].encode() for r in df.selectExpr("doc_id", "xxhash64(doc_id, text) AS uid").collect()}
+    for most_passages in (20_000, 2):
+        found, covered = {}, {}
+        for r in repeated_passages(df, span=SPAN, most_passages=most_passages).collect():
+            found.setdefault(r.repeat, []).append(uids[r.uid][r.start : r.start + r.length])
+            covered.setdefault(r.uid, set()).update(range(r.start, r.start + r.length))
+        assert all(len(set(strings)) == 1 and len(strings) > 1 for strings in found.values())
+        kept = [bytes(b for i, b in enumerate(data) if i not in covered.get(uid, ())) for uid, data in uids.items()]
+        assert sorted(kept) == sorted(k for k, _ in brute_force(texts))
+
+
 def test_corpus_without_repeats(spark, empty):
     assert remove_repeats(empty).count() == 0
     df = spark.createDataFrame([(1, "abc " * 20), (2, None)], "doc_id long, text string")
