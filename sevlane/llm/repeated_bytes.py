@@ -246,7 +246,8 @@ def _search(df: DataFrame, key: str, text: str, span: int, most_passages: int, m
     ship_package(df.sparkSession)
     found = _anchors(df, key, text, span)
     grams = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("mixed")).where("n > 1").drop("n")
-    shared = staged(found.join(grams, "gram"), "shared")
+    # written first, so that both sides of the join are shuffled and the many anchors of one gram can be dealt out
+    shared = staged(found.join(staged(grams, "grams"), "gram"), "shared")
 
     counted = shared.where("mixed").groupBy("gram", "passage").agg((F.count("*") > 1).alias("several"), F.min(F.struct("uid", "start", "length")).alias("at"))
     classes = staged(counted.select("gram", "passage", "several", "at.*"), "classes")
