@@ -259,11 +259,15 @@ def _sum_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def fitted_rows(rows: DataFrame, params: MLPParams) -> DataFrame:
+    """All rows, or about ``params.max_fit_rows`` of them with the smallest key hashes ``_h``."""
+    share = min(1.0, params.max_fit_rows / max(rows.count(), 1))
+    return rows.where(F.col("_h") < int(2**52 * share))
+
+
 def trainer_layout(rows: DataFrame, params: MLPParams) -> DataFrame:
     """Deal rows with a key hash ``_h`` and ``_key`` to ``params.trainers`` partitions in a fixed order."""
-    share = min(1.0, params.max_fit_rows / max(rows.count(), 1))
-    fitted = rows.where(F.col("_h") < int(2**52 * share))
-    return fitted.repartition(params.trainers, "_h").sortWithinPartitions("_h", "_key").drop("_h", "_key")
+    return fitted_rows(rows, params).repartition(params.trainers, "_h").sortWithinPartitions("_h", "_key").drop("_h", "_key")
 
 
 def fit_mlp(fit: DataFrame, validation: DataFrame, params: MLPParams = MLPParams(), features: str = "scaled",

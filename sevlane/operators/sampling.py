@@ -51,14 +51,8 @@ def split_quotas(counts: dict, test_size: float) -> dict:
     n_train = n - n_test
     if n_test < 1 or n_train < 1:
         raise ValueError("test_size leaves an empty train or test set")
-    labels = sorted(counts)
-    exact = {c: Fraction(counts[c] * n_train, n) for c in labels}
-    train = {c: math.floor(exact[c]) for c in labels}
-    left = n_train - sum(train.values())
-    by_remainder = sorted(labels, key=lambda c: (-(exact[c] - train[c]), c))
-    for c in by_remainder[:left]:
-        train[c] += 1
-    return {c: (train[c], counts[c] - train[c]) for c in labels}
+    train = class_quotas(counts, n_train)
+    return {c: (train[c], counts[c] - train[c]) for c in sorted(counts)}
 
 
 def stratified_rank(df: DataFrame, label: str, key: str, seed: int, stream: str, bits: int = BUCKET_BITS) -> DataFrame:
@@ -109,6 +103,39 @@ def stratified_split(
     )
 
 
+def class_quotas(counts: dict, size: int) -> dict:
+    """``size`` rows shared among classes in proportion to ``counts`` by largest remainder, ties to the lower label."""
+    n, labels = sum(counts.values()), sorted(counts)
+    exact = {c: Fraction(counts[c] * size, n) for c in labels}
+    quotas = {c: math.floor(exact[c]) for c in labels}
+    by_remainder = sorted(labels, key=lambda c: (quotas[c] - exact[c], c))
+    for c in by_remainder[: size - sum(quotas.values())]:
+        quotas[c] += 1
+    return quotas
+
+
+def nested_samples(
+    df: DataFrame, sizes: list[int], label: str = "label", key: str = "accident_id", seed: int = 42, stream: str = "sample"
+) -> DataFrame:
+    """Add ``sample``: the index in ascending ``sizes`` of the smallest sample a row belongs to.
+
+    Sample ``i`` is all rows with ``sample <= i``, so each lies within the
+    next. It has exactly ``sizes[i]`` rows, shared among classes by largest
+    remainder. Rows beyond the largest size get null.
+    """
+    counts = class_counts(df, label)
+    if None in counts:
+        raise ValueError("labels must not be null")
+    if sizes != sorted(sizes) or sizes[-1] > sum(counts.values()):
+        raise ValueError("sizes must ascend and not exceed the rows")
+    quotas = [class_quotas(counts, size) for size in sizes]
+    if any(small[c] > large[c] for small, large in zip(quotas, quotas[1:]) for c in counts):
+        raise ValueError("sizes are too close for samples with exact class shares to lie within each other")
+    ranked = stratified_rank(df, label, key, seed, stream)
+    within = [F.when(F.col("_rank") <= _class_map(q)[F.col(label)], F.lit(i)) for i, q in enumerate(quotas)]
+    return ranked.withColumn("sample", F.coalesce(*within)).drop("_rank")
+
+
 def fold_sizes(counts: dict, k: int) -> dict:
     """Rows per (fold, class) that ``stratified_folds`` produces."""
     sizes, below = {}, 0

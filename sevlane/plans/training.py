@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from sevlane import schema as S
 from sevlane.models.bundle import Bundle, load_bundle, save_bundle
 from sevlane.models.common import release, stage
+from sevlane.models.exact_svm import ExactSVMParams, fit_exact_svm
 from sevlane.models.forest import ForestParams, feature_importances, fit_forest, predict_forest
 from sevlane.models.mlp import MLPParams, fit_mlp
+from sevlane.models.mlp_in_step import fit_mlp_in_step, weight_table
 from sevlane.models.svm import SVMParams, fit_svm
 from sevlane.operators import evaluation as E
 from sevlane.operators.curation import curated_accidents
@@ -304,3 +306,21 @@ def train_on_synthetic(spark: SparkSession, folder: str, params: TrainParams = T
     table = assemble_features(rows)
     local = replace(params, test_size=Fraction(n - train_rows, n))
     return train_and_compare(spark, table, out, local)
+
+
+def train_network_in_step(spark: SparkSession, folder: str, params: TrainParams = TrainParams()) -> DataFrame:
+    """Weights of the network whose trainers take every step together, one row per unit."""
+    out = job_dir(spark, "network_in_step", table_path(folder, "accident_reports"), params=params.digest())
+    with _holdout(spark, folder, params) as (train, _):
+        scaled = fit_scaler(train).transform(train)
+        roles = validation_split(scaled, "label", S.KEY, params.validation_fraction, params.seed)
+        fit, validation = (roles.filter(F.col("role") == role) for role in ("fit", "validation"))
+        return written(weight_table(fit_mlp_in_step(fit, validation, params.mlp), spark), out)
+
+
+def exact_svm_support(spark: SparkSession, folder: str, params: ExactSVMParams = ExactSVMParams()) -> DataFrame:
+    """Support vectors of the exact kernel SVM on the training rows, for each pair of classes."""
+    out = job_dir(spark, "exact_svm", table_path(folder, "accident_reports"), params=repr(params))
+    with _holdout(spark, folder, TrainParams()) as (train, _):
+        support = fit_exact_svm(fit_scaler(train).transform(train), params)
+        return written(support, out)

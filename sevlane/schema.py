@@ -86,6 +86,8 @@ SEVERITY_ADVICE = {
 MODEL_KEYS = ["rf", "svm", "nn"]
 # Short model names used in metrics and charts.
 MODEL_NAMES = {"rf": "Random Forest", "svm": "SVM (RBF)", "nn": "Neural Network"}
+# Hold-out accuracies known for 2,400 synthetic training rows on one machine.
+PUBLISHED_ACCURACY = {"rf": 0.8367, "svm": 0.8417, "nn": 0.8600}
 # Model descriptions returned with every scoring response.
 ALGO_INFO = {
     "rf": {
