@@ -15,6 +15,7 @@ from sevlane import schema as S
 from sevlane.operators import curation as C
 from sevlane.operators import evaluation as E
 from sevlane.operators import features as FT
+from sevlane.operators import margins as MG
 from sevlane.operators import predlog as PL
 from sevlane.operators import profiling as P
 from sevlane.operators import requests as R
@@ -289,6 +290,11 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return E.confusion_matrix(counts, ["model", "eval_set"])
 
 
+def model_score_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy and F1 of each model with error margins."""
+    return MG.score_margins(_labelled_log(spark, folder).where(F.col("eval_set") == "holdout"))
+
+
 def confusion_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
     counts = PL.prediction_counts(_labelled_log(spark, folder))
     return E.confusion_matrix_wide(counts, ["model", "eval_set"])
