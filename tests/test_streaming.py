@@ -84,3 +84,19 @@ def test_upsert_keeps_latest_version_across_restart(spark, data_dir, scratch):
     assert sorted(os.listdir(os.path.join(out, "base"))) == ["upto=1", "upto=3"]
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_rehearsal_scores_the_rows_of_the_table(spark, data_dir, scratch):
+    from sevlane.models.bundle import load_bundle
+    from sevlane.operators.synth import generate_accidents
+    from sevlane.plans import training
+    from sevlane.streaming.rehearsal import predicted_classes, rehearse_scoring
+    from tests.test_training import SMALL
+
+    models = load_bundle(spark, f"{training.trained(spark, os.path.join(data_dir, 'sf0.001'), SMALL)}/bundle")
+    wanted = predicted_classes(generate_accidents(spark, 250), models).orderBy("row_id").collect()
+    whole = rehearse_scoring(spark, models, 250, f"{scratch}/whole").orderBy("row_id").collect()
+    assert whole == wanted
+    rehearse_scoring(spark, models, 90, f"{scratch}/parts", rows_per_batch=100, partitions=3)  # stopped after its first batch
+    parts = rehearse_scoring(spark, models, 250, f"{scratch}/parts", rows_per_batch=100, partitions=3)
+    assert parts.orderBy("row_id").collect() == wanted
