@@ -108,9 +108,13 @@ def accident_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return FT.assemble_features(labelled(spark, folder))
 
 
+#: Part of the stored feature table's name. Raise it when a change of code changes its rows.
+FEATURES_VERSION = 1
+
+
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """``accident_feature_table`` as a stored table, curated once for each state of the reports."""
-    out = job_dir(spark, "features", table_path(folder, "accident_reports"))
+    out = job_dir(spark, "features", table_path(folder, "accident_reports"), params=f"version {FEATURES_VERSION}")
     if exists(spark, f"{out}/_SUCCESS"):
         return spark.read.parquet(out)
     return written(accident_feature_table(spark, folder), out)
