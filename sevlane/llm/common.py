@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sevlane.sources.tables import checkpoint_root
 
+#: Setting that deletes a query's shuffle files as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Rows of a few numbers each that every executor can hold at once.
 BROADCAST_ROWS = 1_000_000
 
@@ -18,15 +20,24 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/sevlane/corpus/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written table.
 
     The table cuts the lineage: when an executor is lost, later steps read
-    files again instead of computing the text work anew.
+    files again instead of computing the text work anew. ``release`` deletes
+    the table once nothing reads it any more. ``options`` go to the Parquet writer.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")  # nothing reads the shuffle files of a finished write
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    written = spark.read.schema(df.schema).parquet(path)
+    written.staged_path = path
+    return written
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
