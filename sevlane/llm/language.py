@@ -56,11 +56,12 @@ class SuffixAutomaton:
         """Longest matches that parse ``text`` from left to right; an unseen character is one phrase."""
         count, state, states = 0, 0, self.next
         for c in text:
-            state = states[state].get(c)
+            before, state = state, states[state].get(c)
             if state is None:
-                count += 1
+                count += before > 0
                 state = states[0].get(c)
                 if state is None:
+                    count += 1
                     state = 0
         return count + (state > 0)
 
