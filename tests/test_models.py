@@ -98,3 +98,22 @@ def test_forest_probabilities_and_importances(spark):
     assert _accuracy(pred) > 0.9
     imp = model.featureImportances.toArray()
     assert imp.sum() == pytest.approx(1.0) and imp[2] < imp[0]
+
+
+def test_svm_keeps_equal_rows_once(spark, monkeypatch):
+    from sevlane.models import svm
+
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(v) for v in rng.integers(-2, 3, 2)]) for i in range(900)]
+    df = spark.createDataFrame([(i, x, int(x[0] + 0.5 * x[1] > 0)) for i, x in rows], "accident_id long, scaled array<double>, label int")
+    kept, stage = [], svm.stage
+
+    def counted(table, name):
+        staged = stage(table, name)
+        kept.append(staged.agg(F.count("*"), F.sum("_n")).first())
+        return staged
+
+    monkeypatch.setattr(svm, "stage", counted)
+    model = fit_svm(df, SVMParams(landmarks=20))
+    assert kept[0][0] <= 50 and kept[0][1] == 900
+    assert _accuracy(model.transform(df)) > 0.95
