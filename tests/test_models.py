@@ -117,3 +117,26 @@ def test_svm_keeps_equal_rows_once(spark, monkeypatch):
     model = fit_svm(df, SVMParams(landmarks=20))
     assert kept[0][0] <= 50 and kept[0][1] == 900
     assert _accuracy(model.transform(df)) > 0.95
+
+
+def test_svm_comes_near_the_optimum_in_few_passes(spark, monkeypatch):
+    from sevlane.models import hinge
+    from sevlane.models.exact_svm import solve_small
+    from sevlane.models.svm import nystroem_projection
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2))
+    label = ((x**2).sum(1) + rng.normal(0, 0.4, 300) > 1.2).astype(int)
+    rows = [(v.tolist(), int(c), 1.0, "fit") for v, c in zip(x, label)]
+    points = spark.createDataFrame(rows, "x array<double>, label int, weight double, role string").cache()
+    steps, advance = [], hinge.advance
+    monkeypatch.setattr(hinge, "advance", lambda *a: steps.append(advance(*a)))
+    projection = nystroem_projection(x, 0.5, 1e-12)
+    coef, intercept = hinge.fit_hinge(points, [hinge.Problem(1, 0)], x, 0.5, projection, 10.0, 100, 1e-3)
+    kernel, y = hinge.rbf(x, x, 0.5), np.where(label == 1, 1.0, -1.0)
+    reached = 10 * np.maximum(1 - y * (kernel @ projection @ coef[0] + intercept[0]), 0).sum() + 0.5 * (coef[0] ** 2).sum()
+    # The dual problem's value is never above the optimum.
+    alpha = solve_small(kernel, y, np.full(300, 10.0), np.zeros(300), np.zeros(300), 1e-3)
+    bound = alpha.sum() - 0.5 * (alpha * y) @ kernel @ (alpha * y)
+    assert bound * 0.999 <= reached <= bound * 1.02
+    assert len(steps) <= 60
