@@ -57,6 +57,26 @@ def test_network_gradients_match_finite_differences():
     assert np.max(np.abs(num - M.flatten(grads))) < 1e-6
 
 
+def test_epoch_takes_the_steps_of_its_gradients():
+    p, rng = M.MLPParams(batch_size=7, alpha=0.1), np.random.default_rng(3)
+    x, y = rng.normal(size=(30, 3)), rng.integers(0, 3, 30)
+    start = M.init_weights([3, 5, 4, 3], 1)
+    state = M.AdamState(start, [w * 0 for w in start], [w * 0 for w in start], 2)
+    total, steps = M.adam_epoch(state, x, y, p, np.random.default_rng(8))
+    params, m, v, expected = [w.copy() for w in start], [w * 0 for w in start], [w * 0 for w in start], 0.0
+    order = np.random.default_rng(8).permutation(30)
+    for t, at in enumerate(range(0, 30, 7), 3):
+        own = order[at : at + 7]
+        loss, grads = M.loss_and_grads(params, x[own], y[own], p.alpha)
+        expected += loss * len(own)
+        for i, g in enumerate(grads):
+            m[i], v[i] = 0.9 * m[i] + 0.1 * g, 0.999 * v[i] + 0.001 * g * g
+            params[i] = params[i] - 0.001 * math.sqrt(1 - 0.999**t) / (1 - 0.9**t) * m[i] / (np.sqrt(v[i]) + 1e-8)
+    assert (steps, state.t) == (5, 7) and total == pytest.approx(expected)
+    for found, wanted in ((state.params, params), (state.m, m), (state.v, v)):
+        assert np.allclose(M.flatten(found), M.flatten(wanted), rtol=1e-9, atol=1e-12)
+
+
 def test_network_solves_rings(rings):
     train, test = rings
     roles = validation_split(train)
