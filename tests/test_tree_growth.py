@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from sevlane.models.forest import ForestParams, fit_forest, predict_forest
@@ -46,3 +47,18 @@ def test_a_forest_does_not_depend_on_the_number_of_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert found[0] == found[1]
+
+
+def test_equal_features_go_through_the_trees_once(spark, monkeypatch):
+    rows = [(i, [float(i % 4)] if i % 5 else [7.0], int(i % 4 > 1)) for i in range(100)]
+    df = spark.createDataFrame(rows, "accident_id long, features array<double>, label int")
+    model = fit_forest(df, ForestParams(num_trees=5, max_depth=3))
+    seen, transform = [], RandomForestClassificationModel.transform
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda m, rows: seen.append(rows.count()) or transform(m, rows))
+    scored = predict_forest(model, df)
+    assert seen == [5]
+    assert scored.columns == [*df.columns, "prediction", "probability"]
+    by_features = {}
+    for r in scored.collect():
+        by_features.setdefault(tuple(r["features"]), set()).add((r["prediction"], tuple(r["probability"])))
+    assert scored.count() == 100 and all(len(found) == 1 for found in by_features.values())
