@@ -62,3 +62,13 @@ def test_equal_features_go_through_the_trees_once(spark, monkeypatch):
     for r in scored.collect():
         by_features.setdefault(tuple(r["features"]), set()).add((r["prediction"], tuple(r["probability"])))
     assert scored.count() == 100 and all(len(found) == 1 for found in by_features.values())
+
+
+def test_small_branches_share_tasks(spark):
+    ship_package(spark)
+    rows = [([float(i % 7), float(i % 5)], i % 2, 1) for i in range(70)]
+    counted = spark.createDataFrame(rows, "features array<double>, label int, n long").coalesce(1)
+    g = Growth(1, 60, 3, 2, np.array([1.0, 1.0]), cut_points(counted, "features", 16))
+    grown = grow_trees(counted, g)
+    assert grown.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert {tree for tree, place in _nodes(grown) if place == 1} == set(range(60))
