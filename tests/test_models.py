@@ -160,3 +160,30 @@ def test_svm_comes_near_the_optimum_in_few_passes(spark, monkeypatch):
     bound = alpha.sum() - 0.5 * (alpha * y) @ kernel @ (alpha * y)
     assert bound * 0.999 <= reached <= bound * 1.02
     assert len(steps) <= 60
+
+
+def test_an_epoch_of_the_network_is_one_short_job(spark, rings):
+    train, _ = rings
+    roles = validation_split(train).cache()
+    roles.count()  # so that both fits find it cached
+    fit, validation = (roles.filter(F.col("role") == role) for role in ("fit", "validation"))
+    context, jobs = spark.sparkContext, []
+    for epochs in (2, 6):
+        context.setJobGroup(f"network-{epochs}", "")
+        assert len(M.fit_mlp(fit, validation, M.MLPParams(hidden=(4,), max_epochs=epochs)).curve) == epochs
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"network-{epochs}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    roles.unpersist()
+    assert jobs[1] - jobs[0] == 4
+
+
+def test_held_arrays_keep_every_row_in_order(spark, monkeypatch):
+    from sevlane.models import common
+
+    monkeypatch.setattr(common, "BLOCK_ROWS", 7)
+    df = spark.range(0, 40, 1, 3).select(F.array(F.col("id") + 0.5, F.col("id") * 2.0).alias("x"), F.col("id").cast("int"), (F.col("id") > 5).alias("late"))
+    parts = [list(common.arrays(part)) for part in common.held_as_arrays(df).glom().collect()]
+    assert len(parts) == 3 and all(len(x) <= 7 for part in parts for x, _, _ in part)
+    x, number, late = (np.concatenate(c) for c in zip(*(block for part in parts for block in part)))
+    assert number.tolist() == list(range(40)) and late.tolist() == [i > 5 for i in range(40)]
+    assert x.tolist() == [[i + 0.5, i * 2.0] for i in range(40)]
